@@ -222,3 +222,110 @@ def order_lines_enriched(spark: SparkSession, source: str) -> DataFrame:
     """Writes the wide line table and returns it as stored."""
     path = f"{job_folder(spark, 'order_lines_enriched', source)}/order_lines_enriched"
     return _write_and_read(audits.order_lines_enriched(_t(spark, source)), path)
+
+
+# ---- integrity checks and warehouse loads ---------------------------------
+
+
+def _tables_dict(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    return _t(spark, source).as_dict()
+
+
+def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.operators import quality
+
+    return quality.check_primary_keys(_tables_dict(spark, source))
+
+
+def check_not_null(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.operators import quality
+
+    return quality.check_not_null(_tables_dict(spark, source))
+
+
+def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.operators import quality
+
+    return quality.check_foreign_keys(_tables_dict(spark, source))
+
+
+def warehouse_rebuild(spark: SparkSession, source: str) -> DataFrame:
+    """Publishes the four tables if they pass every check; raises IntegrityError otherwise."""
+    from orderlens.sources import warehouse
+
+    root = f"{job_folder(spark, 'warehouse', source)}/tables"
+    return warehouse.warehouse_rebuild(spark, _tables_dict(spark, source), root)
+
+
+def clean_and_load(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.sources import warehouse
+
+    folder = job_folder(spark, "clean_and_load", source)
+    return warehouse.clean_and_load(spark, _tables_dict(spark, source), f"{folder}/tables", f"{folder}/quarantine")
+
+
+def clustered_layout(spark: SparkSession, source: str) -> DataFrame:
+    import hashlib
+
+    from orderlens.sources import warehouse
+
+    t = _t(spark, source)
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:8]
+    folder = job_folder(spark, "clustered_layout", source)
+    return warehouse.clustered_layout(spark, t.orders, t.order_items, folder, database=f"shop_layout_{tag}")
+
+
+def csv_export_customers(spark: SparkSession, source: str) -> DataFrame:
+    """Exports customers as CSV and returns the export read back with the customers schema."""
+    from orderlens.model import CUSTOMERS_SCHEMA
+    from orderlens.sources.csv_files import csv_export, csv_ingest
+
+    path = f"{job_folder(spark, 'csv_export_customers', source)}/customers_csv"
+    csv_export(read_table(spark, source, "customers"), path)
+    return csv_ingest(spark, CUSTOMERS_SCHEMA, path)
+
+
+def sql_over_tables(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.plans import batch
+
+    return batch.sql_over_tables(spark, _t(spark, source), batch.SAMPLE_SQL)
+
+
+def report_batch(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.plans import batch
+
+    root = f"{job_folder(spark, 'report_batch', source)}/reports"
+    return batch.report_batch(spark, _t(spark, source), root)
+
+
+# ---- CSV landing ingest ----------------------------------------------------
+
+
+def _landing_job(spark: SparkSession, source: str, target: str | None) -> DataFrame:
+    from orderlens.sources import landing
+
+    folder = job_folder(spark, "csv_ingest", source)
+    classified = landing.classify_lines(read_table(spark, source, "landing_lines"))
+    if target is None:
+        return _write_and_read(landing.quarantine(classified), f"{folder}/csv_quarantine")
+    return _write_and_read(landing.typed_table(classified, target), f"{folder}/{target}")
+
+
+def ingest_customers_csv(spark: SparkSession, source: str) -> DataFrame:
+    return _landing_job(spark, source, "customers")
+
+
+def ingest_products_csv(spark: SparkSession, source: str) -> DataFrame:
+    return _landing_job(spark, source, "products")
+
+
+def ingest_orders_csv(spark: SparkSession, source: str) -> DataFrame:
+    return _landing_job(spark, source, "orders")
+
+
+def ingest_order_items_csv(spark: SparkSession, source: str) -> DataFrame:
+    return _landing_job(spark, source, "order_items")
+
+
+def csv_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    return _landing_job(spark, source, None)
