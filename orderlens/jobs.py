@@ -329,3 +329,95 @@ def ingest_order_items_csv(spark: SparkSession, source: str) -> DataFrame:
 
 def csv_quarantine(spark: SparkSession, source: str) -> DataFrame:
     return _landing_job(spark, source, None)
+
+
+# ---- order-status feed ---------------------------------------------------------
+
+
+def _events(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, "order_status_events")
+
+
+def _events_stream_path(source: str) -> str:
+    from orderlens.streaming.feed import single_file_glob
+
+    return single_file_glob(f"{source.rstrip('/')}/order_status_events.parquet")
+
+
+def late_status_events(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.plans import feed
+
+    return feed.late_status_events(_events(spark, source))
+
+
+def status_transitions(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.plans import feed
+
+    return feed.status_transitions(_events(spark, source))
+
+
+def order_fulfilment_times(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.plans import feed
+
+    return feed.order_fulfilment_times(read_table(spark, source, "shop_orders"), _events(spark, source))
+
+
+def order_status_merge(spark: SparkSession, source: str) -> DataFrame:
+    """Publishes the merged orders table and the events of unknown orders as one
+    generation; rerunning gives the same tables.  Returns the merged orders."""
+    from orderlens.plans import feed
+    from orderlens.sources import warehouse
+
+    orders = read_table(spark, source, "shop_orders")
+    events = _events(spark, source)
+    root = f"{job_folder(spark, 'order_status_merge', source)}/tables"
+    warehouse.publish(
+        spark,
+        root,
+        {
+            "orders": feed.order_status_merge(orders, events),
+            "unknown_order_events": feed.unknown_order_events(orders, events),
+        },
+    )
+    return warehouse.read_published(spark, root, "orders")
+
+
+def status_event_dedup(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.streaming import feed as streams
+
+    folder = job_folder(spark, "status_event_dedup", source)
+    return streams.status_event_dedup(
+        spark, _events_stream_path(source), f"{folder}/events", f"{folder}/checkpoint"
+    )
+
+
+def status_event_counts_hourly(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.streaming import feed as streams
+
+    folder = job_folder(spark, "status_event_counts_hourly", source)
+    return streams.status_event_counts_hourly(
+        spark, _events_stream_path(source), f"{folder}/hourly", f"{folder}/checkpoint"
+    )
+
+
+def order_status_stream_merge(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.streaming import feed as streams
+
+    folder = job_folder(spark, "order_status_stream_merge", source)
+    return streams.order_status_stream_merge(
+        spark, read_table(spark, source, "shop_orders"), _events_stream_path(source), f"{folder}/winners", f"{folder}/checkpoint"
+    )
+
+
+def revenue_recognized_daily(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.streaming import feed as streams
+
+    folder = job_folder(spark, "revenue_recognized_daily", source)
+    return streams.revenue_recognized_daily(
+        spark,
+        read_table(spark, source, "shop_orders"),
+        read_table(spark, source, "order_items"),
+        _events_stream_path(source),
+        f"{folder}/firsts",
+        f"{folder}/checkpoint",
+    )
