@@ -421,3 +421,31 @@ def revenue_recognized_daily(spark: SparkSession, source: str) -> DataFrame:
         f"{folder}/firsts",
         f"{folder}/checkpoint",
     )
+
+
+# ---- generated stand-in data ---------------------------------------------------
+
+
+def generate_orders(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.operators import generate
+
+    return generate.generate_orders(read_table(spark, source, "customers"))
+
+
+def generate_order_items(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.operators import generate
+
+    return generate.generate_order_items(read_table(spark, source, "shop_orders"), read_table(spark, source, "products"))
+
+
+def landing_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.streaming import landing as landing_stream
+    from orderlens.streaming.feed import single_file_glob
+
+    folder = job_folder(spark, "landing_stream_ingest", source)
+    return landing_stream.landing_stream_ingest(
+        spark,
+        single_file_glob(f"{source.rstrip('/')}/landing_lines.parquet"),
+        f"{folder}/out",
+        f"{folder}/checkpoint",
+    )

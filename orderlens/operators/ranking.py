@@ -78,3 +78,27 @@ def rank_desc(df: DataFrame, measure: str, name: str = "rank", ranges: int | Non
         measure, (F.col("_offset") + F.col("_before_in_range") + F.lit(1)).cast("bigint").alias(name)
     )
     return df.join(ranked_values, df[measure].eqNullSafe(ranked_values[measure])).drop(ranked_values[measure])
+
+
+def row_index(df: DataFrame, key: str, name: str = "row_index", ranges: int | None = None) -> DataFrame:
+    """Number the rows 0..n-1 in ascending order of a unique, non-null ``key``.
+
+    Same range-offset scheme as ``rank_desc``: rows are range-partitioned on
+    the key (written once through a reliable checkpoint so both uses agree),
+    numbered inside their range, and shifted by the sizes of earlier ranges.
+    """
+    spark = df.sparkSession
+    if ranges is None:
+        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
+    ranged = df.repartitionByRange(ranges, F.col(key).asc()).withColumn("_range", F.spark_partition_id()).checkpoint()
+    in_range = Window.partitionBy("_range").orderBy(key)
+    numbered = ranged.withColumn("_pos", F.row_number().over(in_range) - 1)
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    return (
+        numbered.join(F.broadcast(offsets), "_range")
+        .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("bigint"))
+        .drop("_range", "_pos", "_offset")
+    )
