@@ -449,3 +449,24 @@ def landing_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
         f"{folder}/out",
         f"{folder}/checkpoint",
     )
+
+
+# ---- learned views -----------------------------------------------------------------
+
+
+def customer_clusters(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.plans import models
+
+    return models.customer_clusters(_t(spark, source))
+
+
+def return_risk_model(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.plans import models
+
+    return models.return_risk_model(_t(spark, source))
+
+
+def demand_forecast_monthly(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.plans import models
+
+    return models.demand_forecast_monthly(_t(spark, source))

@@ -150,3 +150,9 @@ def customer_rows_with_multiplicity(customers: DataFrame, *attrs: str) -> DataFr
 
 def order_month(df: DataFrame, date_col: str = "order_date", name: str = "month") -> DataFrame:
     return df.withColumn(name, month_key(date_col))
+
+
+def with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of ``one_row``, a global aggregate (exactly one row), to
+    every row of ``df``.  The single row is broadcast: its size is fixed."""
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.columns import month_key
 from orderlens.model import ShopTables
-from orderlens.operators.relations import order_lines, order_totals
+from orderlens.operators.relations import order_lines, order_totals, with_single_row
 
 
 def approx_monthly_buyers(t: ShopTables, relative_error: float = 0.01) -> DataFrame:
@@ -64,10 +64,9 @@ def approx_top_products(t: ShopTables, share: float = 0.02) -> DataFrame:
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units"))
     )
-    total = per_product.agg(F.sum("units").alias("_total")).withColumn("_k", F.lit(1))
+    total = per_product.agg(F.sum("units").alias("_total"))
     return (
-        per_product.withColumn("_k", F.lit(1))
-        .join(F.broadcast(total), "_k")
+        with_single_row(per_product, total)
         .where(F.col("units") >= F.lit(share) * F.col("_total"))
         .select("product_id", F.col("units").cast("bigint").alias("approx_units"))
         .orderBy(F.col("approx_units").desc(), "product_id")

@@ -36,6 +36,7 @@ from orderlens.operators.relations import (
     order_totals,
     unique_customers,
     unique_orders,
+    with_single_row,
 )
 
 
@@ -330,7 +331,7 @@ def key_findings(t: ShopTables) -> DataFrame:
     """One row of headline findings built from the other reports' results.
 
     Every part is a global aggregate with exactly one row, so combining them
-    joins single rows only.
+    joins single rows only (``with_single_row``).
     """
     from orderlens.plans.sales import (
         _category_revenue,
@@ -357,7 +358,7 @@ def key_findings(t: ShopTables) -> DataFrame:
     )
     one_row = monthly
     for part in (top_cat, all_rev, margin, country, returns, bands):
-        one_row = one_row.crossJoin(part)
+        one_row = with_single_row(one_row, part)
     return one_row.select(
         "total_revenue",
         "delivered_orders",

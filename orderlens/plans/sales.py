@@ -37,6 +37,7 @@ from orderlens.operators.relations import (
     product_lines,
     unique_products,
     with_cost_profit,
+    with_single_row,
 )
 
 
@@ -225,10 +226,9 @@ def revenue_by_category(t: ShopTables) -> DataFrame:
 def category_revenue_share(t: ShopTables) -> DataFrame:
     """Each category's share of delivered revenue (category sum over total sum)."""
     per_category = _category_revenue(t)
-    total = per_category.agg(F.sum("revenue").alias("_total")).withColumn("_k", F.lit(1))
+    total = per_category.agg(F.sum("revenue").alias("_total"))
     return (
-        per_category.withColumn("_k", F.lit(1))
-        .join(F.broadcast(total), "_k")
+        with_single_row(per_category, total)
         .select(
             "category",
             round_money("revenue").alias("revenue"),
