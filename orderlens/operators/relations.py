@@ -27,25 +27,28 @@ from orderlens.model import ShopTables
 
 
 def unique_orders(orders: DataFrame, status: str | None = None) -> DataFrame:
-    """One row per order_id.
-
-    Rows sharing an order_id are exact copies, so keeping any one of them is
-    exact.  The status filter is applied before the de-duplication so that it
-    reaches the Parquet scan and only matching orders are shuffled.
+    """Distinct orders: exact repeated rows count once (rows sharing an order_id are
+    copies, so this is one row per order_id).
+
+    The status filter is applied first so that it reaches the Parquet scan and
+    only matching orders are shuffled.  The rows are hash-partitioned on
+    order_id and de-duplicated inside those partitions (a hash aggregate on
+    the whole row, satisfied by the order_id partitioning), so joins on
+    order_id reuse the same exchange.
     """
     if status is not None:
         orders = orders.where(F.col("status") == F.lit(status))
-    return orders.dropDuplicates(["order_id"])
+    return orders.repartition("order_id").distinct()
 
 
 def unique_lines(order_items: DataFrame) -> DataFrame:
-    """One row per order line (rows sharing an order_item_id are exact copies).
+    """Distinct order lines: exact repeated rows count once.
 
-    The lines are hash-partitioned on order_id first; de-duplicating on
-    (order_id, order_item_id) is then satisfied by that partitioning, and the
-    following join on order_id needs no second shuffle of the largest table.
+    The lines are hash-partitioned on order_id first; de-duplicating whole
+    rows is then satisfied by that partitioning, and the following join on
+    order_id needs no second shuffle of the largest table.
     """
-    return order_items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    return order_items.repartition("order_id").distinct()
 
 
 def unique_customers(customers: DataFrame) -> DataFrame:

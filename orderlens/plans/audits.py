@@ -44,7 +44,6 @@ def order_lines_enriched(t: ShopTables) -> DataFrame:
     null when the customer is unknown or its id has several distinct rows,
     since no single value is right then.
     """
-    lines = order_lines(t, status=None)
     products = unique_products(t.products).select("product_id", "product_name", "category", "cost")
     customers = (
         unique_customers(t.customers)
@@ -61,9 +60,14 @@ def order_lines_enriched(t: ShopTables) -> DataFrame:
             F.when(F.col("_versions") == 1, F.col("_segment")).alias("segment"),
         )
     )
+    # Customer attributes are attached at order grain (fewer rows through the
+    # join that holds the hot guest account); the lines then join their order
+    # on the order_id partitioning both sides already have.
+    orders = unique_orders(t.orders).join(customers, "customer_id", "left")
     return (
-        lines.join(products, "product_id", "left")
-        .join(customers, "customer_id", "left")
+        unique_lines(t.order_items)
+        .join(orders, "order_id")
+        .join(products, "product_id", "left")
         .select(
             "order_item_id",
             "order_id",
