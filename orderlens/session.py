@@ -47,7 +47,6 @@ def local_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
@@ -62,7 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that write tables, stream checkpoints or cut lineage keep their files
-    under it.  It must be set by the platform (or by a test) beforehand.
+    under it.  It is set by the platform (or by a test) beforehand; a session
+    without it falls back to a folder in its SQL warehouse directory.
     """
     sc = spark.sparkContext
     root = (
@@ -71,7 +71,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     )
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        # The warehouse folder is the cluster's shared location for tables.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        root = f"{warehouse.rstrip('/')}/_orderlens_work"
     return root.rstrip("/")
 
 
