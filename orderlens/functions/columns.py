@@ -155,3 +155,9 @@ def utc_hour_start(ts: str | Column) -> Column:
     """The start of the whole UTC hour holding a timestamp."""
     micros = F.unix_micros(_c(ts))
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
+def shift_iso_date(text: str | Column, days: int | Column) -> Column:
+    """An ISO ``yyyy-MM-dd`` date text moved by ``days``, as ISO text again."""
+    shift = days if isinstance(days, Column) else F.lit(days)
+    return F.date_format(F.date_add(F.to_date(_c(text), "yyyy-MM-dd"), shift), "yyyy-MM-dd")

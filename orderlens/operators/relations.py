@@ -159,3 +159,51 @@ def with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of ``one_row``, a global aggregate (exactly one row), to
     every row of ``df``.  The single row is broadcast: its size is fixed."""
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
+
+
+def customer_lines(t: ShopTables, status: str | None = DELIVERED) -> DataFrame:
+    """Order lines with their customer's attributes, one row per matching distinct
+    customer row (an id exported twice matches twice), for ad hoc analysis.
+
+    Reports aggregate to customer grain before attaching attributes instead;
+    this line-grain join is for questions that need both at once.
+    """
+    customers = unique_customers(t.customers).select("customer_id", "customer_name", "country", "segment", "signup_date")
+    return order_lines(t, status).join(customers, "customer_id")
+
+
+def sales_totals(lines: DataFrame, *by) -> DataFrame:
+    """Units and revenue per group of ``by`` (columns or expressions)."""
+    return lines.groupBy(*by).agg(F.sum("quantity").alias("units_sold"), F.sum(line_revenue()).alias("revenue"))
+
+
+def distinct_orders(lines: DataFrame, *by) -> DataFrame:
+    """Exact number of distinct orders per group, after joins have fanned them out."""
+    return lines.groupBy(*by).agg(F.countDistinct("order_id").alias("orders"))
+
+
+def average_line_value(lines: DataFrame, *by) -> DataFrame:
+    """Mean revenue per line (not per order) per group, exact to cents; lines
+    with a null factor are skipped."""
+    from orderlens.functions.columns import mean_money
+
+    rev = line_revenue()
+    return lines.groupBy(*by).agg(mean_money(F.sum(rev), F.count(rev)).alias("avg_line_value"))
+
+
+def status_line_counts(lines: DataFrame, *by, statuses=("Cancelled", "Returned")) -> DataFrame:
+    """Lines whose order status is exactly each of ``statuses``, per group."""
+    from orderlens.functions.columns import status_flag
+
+    return lines.groupBy(*by).agg(*[F.sum(status_flag(s)).alias(s.lower()) for s in statuses])
+
+
+def sort_report(df: DataFrame, *keys) -> DataFrame:
+    """Sort a report's rows on its output columns (ascending unless given as desc())."""
+    return df.orderBy(*keys)
+
+
+def sort_by_group_min(df: DataFrame, by: str, column: str, *aggs) -> DataFrame:
+    """Aggregate per ``by`` and order the groups by the smallest ``column`` in each,
+    a key that is not part of the output."""
+    return df.groupBy(by).agg(*aggs, F.min(column).alias("_order_key")).orderBy("_order_key").drop("_order_key")

@@ -81,3 +81,26 @@ def test_mixes_follow_the_weights(spark, sf001):
     for value, weight in generate.QUANTITY_WEIGHTS:
         assert abs(qty[value] / n - weight) < 0.015
     assert items.where(F.col("unit_price").isNull() | F.col("product_id").isNull()).count() == 0
+
+
+def test_generated_shop_passes_checks_and_is_repeatable(spark):
+    from orderlens.operators import quality
+
+    customers = generate.generate_customers(spark, n=300, seed=5)
+    products = generate.generate_products(spark, variants=2, seed=5)
+    assert products.count() == 64
+    assert sorted(tuple(r) for r in customers.collect()) == sorted(
+        tuple(r) for r in generate.generate_customers(spark, n=300, seed=5).repartition(3).collect()
+    )
+    orders = generate.generate_orders(customers, attempts=2000, seed=5)
+    items = generate.generate_order_items(orders, products, seed=5)
+    tables = {"customers": customers, "products": products, "shop_orders": orders, "order_items": items}
+    for check in (quality.check_primary_keys, quality.check_not_null, quality.check_foreign_keys):
+        assert all(r["violations"] == 0 for r in check(tables).collect())
+    p = products.collect()
+    assert all(r["cost"] <= r["price"] for r in p)
+    assert {r["product_name"] for r in p} >= {"Laptop A", "Laptop B", "Hair Dryer B"}
+    c = customers.collect()
+    assert all(dt.date(2023, 1, 1) <= r["signup_date"] <= dt.date(2024, 12, 1) for r in c)
+    assert {r["customer_name"] for r in c} >= {"Customer_0001", "Customer_0300"}
+    assert all(r["order_date"] <= dt.date(2025, 11, 30) for r in orders.collect())
