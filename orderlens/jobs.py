@@ -470,3 +470,11 @@ def demand_forecast_monthly(spark: SparkSession, source: str) -> DataFrame:
     from orderlens.plans import models
 
     return models.demand_forecast_monthly(_t(spark, source))
+
+
+def customer_value_deciles(spark: SparkSession, source: str) -> DataFrame:
+    return customers.customer_value_deciles(_t(spark, source))
+
+
+def repeat_purchase_interval(spark: SparkSession, source: str) -> DataFrame:
+    return customers.repeat_purchase_interval(_t(spark, source))

@@ -102,3 +102,39 @@ def row_index(df: DataFrame, key: str, name: str = "row_index", ranges: int | No
         .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("bigint"))
         .drop("_range", "_pos", "_offset")
     )
+
+
+def previous_in_group(
+    df: DataFrame, key: str, order: list[str], value: str, name: str = "previous", ranges: int | None = None
+) -> DataFrame:
+    """Add the ``value`` of the previous row of the same ``key`` in ``order``
+    (null for a key's first row), like ``lag`` over a window partitioned by key,
+    without sending all rows of one key to one task.
+
+    Rows are range-partitioned on (key, *order), so a key holding a third of
+    the rows spreads over many ranges.  Inside each range the previous value
+    comes from ``lag``; the first row of a key in a range takes the last row
+    of that key in the nearest earlier range.  Those per-range tails hold one
+    row per key and range, so their own window by key is bounded by the
+    number of ranges.  The ranged rows are checkpointed once so every use sees
+    the same range assignment.
+    """
+    spark = df.sparkSession
+    if ranges is None:
+        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
+    ordered = [F.col(key)] + [F.col(c) for c in order]
+    ranged = df.repartitionByRange(ranges, *ordered).withColumn("_range", F.spark_partition_id()).checkpoint()
+    local = Window.partitionBy("_range", key).orderBy(*order)
+    with_local = ranged.withColumn("_local_prev", F.lag(value).over(local)).withColumn(
+        "_first_in_range", F.row_number().over(local) == 1
+    )
+    tails = ranged.groupBy("_range", key).agg(
+        F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_tail")
+    )
+    tails = tails.withColumn("_prev_tail", F.lag("_tail").over(Window.partitionBy(key).orderBy("_range"))).drop("_tail")
+    return (
+        with_local.join(tails, ["_range", key], "left")
+        .withColumn(name, F.when(F.col("_first_in_range"), F.col("_prev_tail")).otherwise(F.col("_local_prev")))
+        .drop("_range", "_local_prev", "_first_in_range", "_prev_tail")
+    )

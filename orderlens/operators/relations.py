@@ -52,8 +52,12 @@ def unique_lines(order_items: DataFrame) -> DataFrame:
 
 
 def unique_customers(customers: DataFrame) -> DataFrame:
-    """Customer rows with exact repeats removed (an id may still have several rows)."""
-    return customers.distinct()
+    """Customer rows with exact repeats removed (an id may still have several rows).
+
+    Partitioned on customer_id before de-duplicating, so joins on customer_id
+    reuse the same exchange.
+    """
+    return customers.repartition("customer_id").distinct()
 
 
 def customer_ids(customers: DataFrame) -> DataFrame:

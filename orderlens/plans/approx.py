@@ -77,18 +77,18 @@ def product_pairs(t: ShopTables, min_orders: int = 3) -> DataFrame:
     """Pairs of different products in the same delivered order, found in at least
     ``min_orders`` orders, with how often each product sells at all.
 
-    Exact market-basket counting.  Only products in at least ``min_orders``
-    orders can be part of such a pair, so the others are dropped first.  Each
-    order's distinct products are self-joined on order_id, which the lines
-    are already partitioned on, so the pairs are formed inside each task and
-    combined per pair before the shuffle.
+    Exact market-basket counting.  Each order's distinct products are
+    self-joined on order_id, the partitioning the de-duplicated lines already
+    have, so pairs are formed inside each task without moving the lines by
+    product (where one product holds a tenth of them).  Pairs are counted
+    map-side before the shuffle by pair, and only then filtered.
     """
-    basket = order_lines(t).select("order_id", "product_id").where(F.col("product_id").isNotNull()).distinct()
+    basket = (
+        order_lines(t).select("order_id", "product_id").where(F.col("product_id").isNotNull()).distinct()
+    )
     per_product = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    frequent = per_product.where(F.col("orders") >= F.lit(min_orders)).select("product_id")
-    items = basket.join(frequent, "product_id", "left_semi")
-    a = items.select("order_id", F.col("product_id").alias("product_a"))
-    b = items.select("order_id", F.col("product_id").alias("product_b"))
+    a = basket.select("order_id", F.col("product_id").alias("product_a"))
+    b = basket.select("order_id", F.col("product_id").alias("product_b"))
     pairs = (
         a.join(b, "order_id")
         .where(F.col("product_a") < F.col("product_b"))

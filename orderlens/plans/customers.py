@@ -370,3 +370,84 @@ def key_findings(t: ShopTables) -> DataFrame:
         "highest_return_category",
         rounded_ratio("_loyal", "_occasional", num_scale=2, den_scale=2).alias("loyal_to_occasional_ratio"),
     )
+
+
+def customer_value_deciles(t: ShopTables, bands: int = 10) -> DataFrame:
+    """Buying customers in ``bands`` equal-count bands by delivered lifetime value
+    (band 1 the most valuable), with customers, revenue, its share of all
+    revenue and the spend range of each band.
+
+    A customer's band is floor(bands x (rank - 1) / n) + 1 from the shop-wide
+    value rank (ties share a rank, so tied customers share a band), computed
+    without a single-partition window.  Customers whose every line lacks a
+    price rank last.
+    """
+    stats = customer_totals(t).select("customer_id", "total_spent")
+    ranked = rank_desc(stats, "total_spent", name="value_rank")
+    n = stats.agg(F.count(F.lit(1)).alias("_n"))
+    banded = with_single_row(ranked, n).withColumn(
+        "decile", (F.floor(F.lit(bands) * (F.col("value_rank") - 1) / F.col("_n")) + 1).cast("int")
+    )
+    per_band = banded.groupBy("decile").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.sum("total_spent").alias("_revenue"),
+        F.min("total_spent").alias("_min"),
+        F.max("total_spent").alias("_max"),
+    )
+    total = per_band.agg(F.sum("_revenue").alias("_total"))
+    return (
+        with_single_row(per_band, total)
+        .select(
+            "decile",
+            "customers",
+            round_money("_revenue").alias("revenue"),
+            percent("_revenue", "_total", money=True).alias("revenue_share_pct"),
+            as_money("_min").alias("min_spent"),
+            as_money("_max").alias("max_spent"),
+        )
+        .orderBy("decile")
+    )
+
+
+# Bands of days between a buyer's consecutive delivered orders: label, lowest day, highest day.
+INTERVAL_BANDS = (
+    ("0-7 days", 0, 7),
+    ("8-30 days", 8, 30),
+    ("31-90 days", 31, 90),
+    ("91-180 days", 91, 180),
+    ("181-365 days", 181, 365),
+    ("366+ days", 366, None),
+)
+
+
+def repeat_purchase_interval(t: ShopTables) -> DataFrame:
+    """Days from each buyer's previous delivered order to the next, per band.
+
+    Counted orders are delivered orders with lines and a date (any buyer id);
+    a buyer's orders are taken in (order_date, order_id) order and each order
+    after the first is one repeat.  The previous order is found without
+    gathering a buyer's orders into one task (``previous_in_group``), so a
+    guest account holding a large share of all orders is spread out.
+    Output: interval_band, repeat_orders, avg_days (2 places), in band order.
+    """
+    from orderlens.operators.ranking import previous_in_group
+
+    dated = order_totals(t).where(F.col("order_date").isNotNull()).select("customer_id", "order_id", "order_date")
+    with_prev = previous_in_group(dated, "customer_id", ["order_date", "order_id"], "order_date", name="previous_date")
+    repeats = with_prev.where(F.col("previous_date").isNotNull()).withColumn(
+        "days", F.datediff("order_date", "previous_date")
+    )
+    band = None
+    for label, low, high in INTERVAL_BANDS:
+        cond = F.col("days") >= low if high is None else F.col("days").between(low, high)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    position = None
+    for pos, (_, low, high) in enumerate(INTERVAL_BANDS):
+        cond = F.col("days") >= low if high is None else F.col("days").between(low, high)
+        position = F.when(cond, F.lit(pos)) if position is None else position.when(cond, F.lit(pos))
+    return (
+        repeats.groupBy(band.alias("interval_band"), position.alias("_pos"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("repeat_orders"), F.sum("days").alias("_days"))
+        .orderBy("_pos")
+        .select("interval_band", "repeat_orders", rounded_ratio("_days", "repeat_orders").alias("avg_days"))
+    )
