@@ -356,6 +356,12 @@ def status_transitions(spark: SparkSession, source: str) -> DataFrame:
     return feed.status_transitions(_events(spark, source))
 
 
+def status_feed_gaps(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.plans import feed
+
+    return feed.status_feed_gaps(_events(spark, source))
+
+
 def order_fulfilment_times(spark: SparkSession, source: str) -> DataFrame:
     from orderlens.plans import feed
 

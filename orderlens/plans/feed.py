@@ -2,18 +2,21 @@
 
 Events are keyed by event_id (redelivered copies are identical), carry the
 time the change happened (event_time) and the time the feed delivered it
-(received_at).  Every per-order step here groups or windows by order_id,
-which holds a handful of events, so no task ever sees a hot group.
+(received_at).  Per-order steps aggregate by order_id (combined map-side
+before the shuffle) or take each event's predecessor with
+``previous_in_group``, which spreads an order with very many events over
+several tasks instead of windowing all of them in one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import DELIVERED, RETURNED, line_revenue, month_key, utc_date
+from orderlens.operators.ranking import previous_in_group
 from orderlens.operators.relations import unique_lines, unique_orders
 
 MICROS_PER_DAY = 86_400_000_000
@@ -49,12 +52,7 @@ def late_status_events(events: DataFrame, allowed: dt.timedelta = dt.timedelta(h
 def status_transitions(events: DataFrame) -> DataFrame:
     """How orders move between statuses: (from_status, to_status) with the number of
     events and of distinct orders.  An order's first event comes from null."""
-    ordered = Window.partitionBy("order_id").orderBy("event_time", "event_id")
-    steps = (
-        unique_events(events)
-        .where(F.col("status").isNotNull())
-        .select("order_id", F.lag("status").over(ordered).alias("from_status"), F.col("status").alias("to_status"))
-    )
+    steps = _status_steps(events).select("order_id", "from_status", F.col("status").alias("to_status"))
     return (
         steps.groupBy("from_status", "to_status")
         .agg(F.count(F.lit(1)).cast("bigint").alias("transitions"), F.countDistinct("order_id").cast("bigint").alias("orders"))
@@ -62,6 +60,65 @@ def status_transitions(events: DataFrame) -> DataFrame:
     )
 
 
+def _status_steps(events: DataFrame) -> DataFrame:
+    """Distinct events with a status, each with ``from_status``: the status of the
+    order's previous such event in (event_time, event_id) order (null first)."""
+    with_status = unique_events(events).where(F.col("status").isNotNull())
+    return previous_in_group(with_status, "order_id", ["event_time", "event_id"], "status", name="from_status")
+
+
+# The delivery lifecycle in order: an order is shipped, then delivered, then
+# possibly returned.  A cancellation ends an order that was never delivered.
+LIFECYCLE = ("Shipped", "Delivered", "Returned")
+CANCELLED = "Cancelled"
+
+
+def status_feed_gaps(events: DataFrame) -> DataFrame:
+    """Events that break the delivery lifecycle, as a fulfilment audit.
+
+    Each distinct event with a status is compared with the order's previous
+    status in the feed.  ``skipped``: the order jumped ahead past a step
+    (Delivered with no Shipped before it, Returned straight after Shipped);
+    ``missing_steps`` lists the steps passed over.  ``backwards``: the order
+    went back to an earlier step, was cancelled after delivery, or moved on
+    after a cancellation.  Repeats of the same status and statuses outside
+    the lifecycle are not gaps.  Output: order_id, event_id, event_time,
+    from_status, to_status, gap, missing_steps, ordered by order_id,
+    event_time, event_id.
+    """
+    steps = _status_steps(events)
+    # Position in the lifecycle: 0 before the first event, 1..3 for its steps.
+    def position(col: str) -> F.Column:
+        pos = F.when(F.col(col).isNull(), F.lit(0))
+        for i, status in enumerate(LIFECYCLE, start=1):
+            pos = pos.when(F.col(col) == F.lit(status), F.lit(i))
+        return pos
+
+    before, after = position("from_status"), position("status")
+    cancelled_from = F.col("from_status") == F.lit(CANCELLED)
+    skipped = after.isNotNull() & before.isNotNull() & (after > before + 1)
+    backwards = (
+        (after.isNotNull() & before.isNotNull() & (after < before))
+        | ((F.col("status") == F.lit(CANCELLED)) & before.isNotNull() & (before >= 2))
+        | (after.isNotNull() & cancelled_from)
+    )
+    passed_over = F.array(*[F.lit(s) for s in LIFECYCLE])
+    missing = F.array_join(F.slice(passed_over, before + 1, after - before - 1), ", ")
+    return (
+        steps.where(skipped | backwards)
+        .select(
+            "order_id",
+            "event_id",
+            "event_time",
+            "from_status",
+            F.col("status").alias("to_status"),
+            F.when(skipped, F.lit("skipped")).otherwise(F.lit("backwards")).alias("gap"),
+            F.when(skipped, missing).alias("missing_steps"),
+        )
+        .orderBy("order_id", "event_time", "event_id")
+    )
+
+
 def first_event_of(events: DataFrame, status: str) -> DataFrame:
     """Per order: the earliest event with exactly ``status`` (ties: smaller event_id),
     as (order_id, event_id, event_time)."""

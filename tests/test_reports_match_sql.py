@@ -23,6 +23,7 @@ ORDERED = {
     "loyalty_profile",
     "top_customers_per_country",
     "top_customers_per_country_raw",
+    "status_feed_gaps",
 }
 
 NAMES = reference_sql_names()
