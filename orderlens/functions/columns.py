@@ -122,7 +122,7 @@ def mean_money(total: str | Column, count: str | Column) -> Column:
     return rounded_ratio(total, count, num_scale=2)
 
 
-def percent(numerator: str | Column, denominator: str | Column, *, money: bool = False) -> Column:
+def percent_of(numerator: str | Column, denominator: str | Column, *, money: bool = False) -> Column:
     """100 x numerator / denominator to 2 places: a ratio of sums, not a mean of ratios."""
     scale = 2 if money else 0
     return rounded_ratio(numerator, denominator, times=100, num_scale=scale, den_scale=scale)
@@ -137,8 +137,9 @@ def thousands_label(x: str | Column) -> Column:
 
 
 def customer_label(customer_id: str | Column) -> Column:
-    """``Customer_`` plus the id padded to at least 4 digits (long ids are never cut)."""
-    return F.format_string("Customer_%04d", _c(customer_id))
+    """``Customer_`` plus the id padded to at least 4 digits (long ids are never
+    cut); null for a null id."""
+    return F.when(_c(customer_id).isNotNull(), F.format_string("Customer_%04d", _c(customer_id)))
 
 
 def variant_label(name: str | Column, variant: str | Column) -> Column:

@@ -9,9 +9,10 @@ return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.model import read_shop_tables, read_table
-from orderlens.plans import approx, audits, customers, sales
+from orderlens.plans import approx, audits, blocks, customers, sales
 from orderlens.session import job_folder
 
 
@@ -484,3 +485,175 @@ def customer_value_deciles(spark: SparkSession, source: str) -> DataFrame:
 
 def repeat_purchase_interval(spark: SparkSession, source: str) -> DataFrame:
     return customers.repeat_purchase_interval(_t(spark, source))
+
+
+# ---- building blocks over the whole tables ------------------------------------
+
+
+def csv_export(spark: SparkSession, source: str) -> DataFrame:
+    """Exports the four shop tables as CSV folders with fixed column order and
+    reports (table_name, row_count) counted from the written files."""
+    from orderlens.model import SCHEMAS
+    from orderlens.sources.csv_files import csv_export as write_csv
+    from orderlens.sources.csv_files import csv_ingest
+
+    root = f"{job_folder(spark, 'csv_export', source)}/tables"
+    counts = None
+    for table in ("customers", "products", "shop_orders", "order_items"):
+        path = f"{root}/{table}"
+        write_csv(read_table(spark, source, table), path, [f.name for f in SCHEMAS[table].fields])
+        written = csv_ingest(spark, SCHEMAS[table], path).agg(F.count(F.lit(1)).alias("row_count"))
+        part = written.select(F.lit(table).alias("table_name"), "row_count")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
+def csv_ingest(spark: SparkSession, source: str) -> DataFrame:
+    """Writes the order lines as CSV and reads them back typed, by position."""
+    from orderlens.model import ORDER_ITEMS_SCHEMA
+    from orderlens.sources.csv_files import csv_export as write_csv
+    from orderlens.sources.csv_files import csv_ingest as read_csv
+
+    path = f"{job_folder(spark, 'csv_ingest', source)}/order_items_csv"
+    write_csv(read_table(spark, source, "order_items"), path)
+    return read_csv(spark, ORDER_ITEMS_SCHEMA, path)
+
+
+def orders_with_status(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.orders_with_status(_t(spark, source))
+
+
+def line_revenue(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.line_revenue_column(_t(spark, source))
+
+
+def line_cost_profit(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.line_cost_profit(_t(spark, source))
+
+
+def status_flag(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.status_flags(_t(spark, source))
+
+
+def loyalty_band(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.loyalty_bands(_t(spark, source))
+
+
+def order_lines(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.operators import relations
+
+    return relations.order_lines(_t(spark, source))
+
+
+def product_lines(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.operators import relations
+
+    return relations.product_lines(_t(spark, source))
+
+
+def customer_lines(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.operators import relations
+
+    return relations.customer_lines(_t(spark, source))
+
+
+def sales_totals(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.sales_totals(_t(spark, source))
+
+
+def distinct_orders(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.distinct_orders(_t(spark, source))
+
+
+def average_line_value(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.average_line_value(_t(spark, source))
+
+
+def status_line_counts(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.status_line_counts(_t(spark, source))
+
+
+def percent_of(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.status_line_shares(_t(spark, source))
+
+
+def band_summary(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.band_summary(_t(spark, source))
+
+
+def rank_within(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.rank_in_country(_t(spark, source))
+
+
+def top_per_group(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.top_per_country(_t(spark, source))
+
+
+def sort_report(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.orders_by_date_and_value(_t(spark, source))
+
+
+def top_k(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.top_orders(_t(spark, source))
+
+
+def sort_by_group_min(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.categories_by_first_sale(_t(spark, source))
+
+
+def month_key(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.order_months(_t(spark, source))
+
+
+def shift_iso_date(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.signup_plus_days(_t(spark, source))
+
+
+def round_money(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.half_prices(_t(spark, source))
+
+
+def customer_label(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.customer_labels(_t(spark, source))
+
+
+def variant_label(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.variant_labels(_t(spark, source))
+
+
+def thousands_label(spark: SparkSession, source: str) -> DataFrame:
+    return blocks.country_revenue_labels(_t(spark, source))
+
+
+def seeded_uniform(spark: SparkSession, source: str) -> DataFrame:
+    """A repeatable draw in [0, 1) for every stored order id (seed 42, tag "status")."""
+    from orderlens.operators import generate
+
+    orders = read_table(spark, source, "shop_orders")
+    return orders.select("order_id", generate.seeded_uniform(42, "status", F.col("order_id")).alias("u"))
+
+
+def weighted_choice(spark: SparkSession, source: str) -> DataFrame:
+    """A status drawn from the shop's status mix for every stored order id."""
+    from orderlens.operators import generate
+
+    orders = read_table(spark, source, "shop_orders")
+    u = generate.seeded_uniform(42, "status", F.col("order_id"))
+    return orders.select("order_id", generate.weighted_choice(u, generate.STATUS_WEIGHTS).alias("drawn_status"))
+
+
+def generate_customers(spark: SparkSession, source: str) -> DataFrame:
+    """Stand-in customers, as many as the stored table has rows."""
+    from orderlens.operators import generate
+
+    n = read_table(spark, source, "customers").count()
+    return generate.generate_customers(spark, n=n)
+
+
+def generate_products(spark: SparkSession, source: str) -> DataFrame:
+    """The stand-in catalogue in enough variants to cover the stored products."""
+    from orderlens.operators import generate
+
+    names = sum(len(names) for _, names, _ in generate.CATALOGUE)
+    rows = read_table(spark, source, "products").count()
+    return generate.generate_products(spark, variants=max(1, -(-rows // names)))

@@ -22,10 +22,47 @@ def top_k(df: DataFrame, measure: str, k: int, tiebreak: list[str | Column]) ->
     return df.orderBy(F.col(measure).desc_nulls_last(), *tiebreak).limit(k)
 
 
-def rank_within(df: DataFrame, by: list[str], measure: str, name: str = "rank") -> DataFrame:
-    """Descending RANK of ``measure`` per group; ties share a rank and leave a gap."""
-    w = Window.partitionBy(*by).orderBy(F.col(measure).desc_nulls_last())
-    return df.withColumn(name, F.rank().over(w).cast("bigint"))
+def rank_within(
+    df: DataFrame, by: list[str], measure: str, name: str = "rank", ranges: int | None = None
+) -> DataFrame:
+    """Descending RANK of ``measure`` per group of ``by``, nulls last; ties share
+    a rank and leave a gap.
+
+    Same as ``rank() over (partition by by order by measure desc)``, without
+    sending a whole group to one task: rank = 1 + rows of the group with a
+    larger value.  Rows are counted per (group, value) with a partial
+    aggregate, the counts are range-partitioned on (group, value desc) so a
+    group holding a third of the rows spreads over many ranges, and each
+    range's count for a group is offset by that group's rows in earlier
+    ranges (a table of at most one row per group and range).
+    """
+    spark = df.sparkSession
+    if ranges is None:
+        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_first() for c in by] + [F.col(measure).desc_nulls_last()]
+    values = df.groupBy(*by, measure).agg(F.count(F.lit(1)).alias("_n"))
+    ensure_checkpoint_dir(spark)
+    values = values.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    in_range = (
+        Window.partitionBy("_range", *by)
+        .orderBy(F.col(measure).desc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    values = values.withColumn("_before_in_range", F.coalesce(F.sum("_n").over(in_range), F.lit(0)))
+    sizes = values.groupBy("_range", *by).agg(F.sum("_n").alias("_range_rows"))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", *by, F.coalesce(F.sum("_range_rows").over(earlier), F.lit(0)).alias("_offset"))
+    keys = ["_range", *by]
+    joined = values.alias("v").join(
+        offsets.alias("o"), [F.col(f"v.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys]
+    )
+    ranked = joined.select(
+        *[F.col(f"v.{c}").alias(f"_k{i}") for i, c in enumerate(by)],
+        F.col(f"v.{measure}").alias("_kv"),
+        (F.col("o._offset") + F.col("v._before_in_range") + F.lit(1)).cast("bigint").alias(name),
+    )
+    cond = [df[c].eqNullSafe(ranked[f"_k{i}"]) for i, c in enumerate(by)] + [df[measure].eqNullSafe(ranked["_kv"])]
+    return df.join(ranked, cond).drop(*[f"_k{i}" for i in range(len(by))], "_kv")
 
 
 def top_per_group(df: DataFrame, by: list[str], measure: str, n: int, name: str = "rank") -> DataFrame:

@@ -19,7 +19,7 @@ execution splitting skewed partitions (see ``orderlens.session``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import DELIVERED, line_cost, line_profit, line_revenue, month_key
@@ -70,6 +70,11 @@ def unique_products(products: DataFrame) -> DataFrame:
     return products
 
 
+def orders_with_status(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
+    """Orders whose status equals ``status`` exactly (case and spaces matter)."""
+    return orders.where(F.col("status") == F.lit(status))
+
+
 def order_lines(t: ShopTables, status: str | None = DELIVERED) -> DataFrame:
     """Distinct order lines joined to their (distinct) order.
 
@@ -92,7 +97,7 @@ def product_lines(t: ShopTables, status: str | None = DELIVERED) -> DataFrame:
     return order_lines(t, status).join(products, "product_id")
 
 
-def with_cost_profit(lines: DataFrame) -> DataFrame:
+def line_cost_profit(lines: DataFrame) -> DataFrame:
     """Add line_revenue, line_cost and line_profit; each null when a factor is null."""
     return lines.withColumns(
         {"line_revenue": line_revenue(), "line_cost": line_cost(), "line_profit": line_profit()}
@@ -209,5 +214,22 @@ def sort_report(df: DataFrame, *keys) -> DataFrame:
 
 def sort_by_group_min(df: DataFrame, by: str, column: str, *aggs) -> DataFrame:
     """Aggregate per ``by`` and order the groups by the smallest ``column`` in each,
-    a key that is not part of the output."""
-    return df.groupBy(by).agg(*aggs, F.min(column).alias("_order_key")).orderBy("_order_key").drop("_order_key")
+    a key that is not part of the output (nulls first; equal keys by group)."""
+    return (
+        df.groupBy(by)
+        .agg(*aggs, F.min(column).alias("_order_key"))
+        .orderBy(F.col("_order_key").asc_nulls_first(), F.col(by).asc_nulls_first())
+        .drop("_order_key")
+    )
+
+
+def band_summary(stats: DataFrame, band: Column, value: str = "total_spent", count: str = "order_count") -> DataFrame:
+    """An aggregate of an aggregate: per band of per-customer rows, the number of
+    rows, the mean of ``value`` exact to cents and the smallest ``count``."""
+    from orderlens.functions.columns import mean_money
+
+    return stats.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("num_customers"),
+        mean_money(F.sum(value), F.count(value)).alias("avg_value"),
+        F.min(count).alias("min_order_count"),
+    )

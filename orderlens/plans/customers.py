@@ -22,7 +22,7 @@ from orderlens.functions.columns import (
     loyalty_band,
     mean_money,
     month_key,
-    percent,
+    percent_of,
     round_money,
     rounded_ratio,
     status_flag,
@@ -283,7 +283,7 @@ def order_cohort_retention(orders: DataFrame) -> DataFrame:
             "months_since",
             F.col("buyers").cast("bigint"),
             F.col("cohort_size").cast("bigint"),
-            percent("buyers", "cohort_size").alias("retention_pct"),
+            percent_of("buyers", "cohort_size").alias("retention_pct"),
         )
         .orderBy("cohort", "months_since")
     )
@@ -313,8 +313,8 @@ def country_return_rates(t: ShopTables) -> DataFrame:
         F.col("total_orders").cast("bigint"),
         F.col("returned_orders").cast("bigint"),
         F.col("cancelled_orders").cast("bigint"),
-        percent("returned_orders", "total_orders").alias("return_rate_pct"),
-        percent("cancelled_orders", "total_orders").alias("cancellation_rate_pct"),
+        percent_of("returned_orders", "total_orders").alias("return_rate_pct"),
+        percent_of("cancelled_orders", "total_orders").alias("cancellation_rate_pct"),
     ).orderBy(F.col("return_rate_pct").desc_nulls_last(), F.col("country").asc_nulls_first())
 
 
@@ -364,7 +364,7 @@ def key_findings(t: ShopTables) -> DataFrame:
         "delivered_orders",
         "months",
         "top_category",
-        percent("top_category_measure", "_all_revenue", money=True).alias("top_category_share_pct"),
+        percent_of("top_category_measure", "_all_revenue", money=True).alias("top_category_share_pct"),
         "best_margin_category",
         "top_country",
         "highest_return_category",
@@ -401,7 +401,7 @@ def customer_value_deciles(t: ShopTables, bands: int = 10) -> DataFrame:
             "decile",
             "customers",
             round_money("_revenue").alias("revenue"),
-            percent("_revenue", "_total", money=True).alias("revenue_share_pct"),
+            percent_of("_revenue", "_total", money=True).alias("revenue_share_pct"),
             as_money("_min").alias("min_spent"),
             as_money("_max").alias("max_spent"),
         )

@@ -22,7 +22,7 @@ from orderlens.functions.columns import (
     line_revenue,
     mean_money,
     month_key,
-    percent,
+    percent_of,
     round_money,
     rounded_ratio,
     status_flag,
@@ -36,7 +36,7 @@ from orderlens.operators.relations import (
     order_totals,
     product_lines,
     unique_products,
-    with_cost_profit,
+    line_cost_profit,
     with_single_row,
 )
 
@@ -174,7 +174,7 @@ def monthly_country_revenue(t: ShopTables) -> DataFrame:
 
 
 def _category_measures(t: ShopTables) -> DataFrame:
-    lines = with_cost_profit(product_lines(t))
+    lines = line_cost_profit(product_lines(t))
     return lines.groupBy("category").agg(
         F.countDistinct("order_id").alias("orders"),
         F.sum("quantity").alias("units_sold"),
@@ -198,7 +198,7 @@ def category_profit(t: ShopTables) -> DataFrame:
         round_money("revenue").alias("revenue"),
         round_money("cost").alias("cost"),
         round_money("profit").alias("profit"),
-        percent("profit", "revenue", money=True).alias("profit_margin_pct"),
+        percent_of("profit", "revenue", money=True).alias("profit_margin_pct"),
     ).orderBy(F.col("profit").desc_nulls_last(), F.col("category").asc_nulls_first())
 
 
@@ -232,7 +232,7 @@ def category_revenue_share(t: ShopTables) -> DataFrame:
         .select(
             "category",
             round_money("revenue").alias("revenue"),
-            percent("revenue", "_total", money=True).alias("share_pct"),
+            percent_of("revenue", "_total", money=True).alias("share_pct"),
         )
         .orderBy(F.col("revenue").desc_nulls_last(), F.col("category").asc_nulls_first())
     )
@@ -289,8 +289,8 @@ def category_return_rates(t: ShopTables) -> DataFrame:
         F.col("total_orders").cast("bigint"),
         F.col("cancelled").cast("bigint"),
         F.col("returned").cast("bigint"),
-        percent("cancelled", "total_orders").alias("cancellation_rate_pct"),
-        percent("returned", "total_orders").alias("return_rate_pct"),
+        percent_of("cancelled", "total_orders").alias("cancellation_rate_pct"),
+        percent_of("returned", "total_orders").alias("return_rate_pct"),
     ).orderBy(F.col("return_rate_pct").desc_nulls_last(), F.col("category").asc_nulls_first())
 
 
@@ -322,8 +322,8 @@ def product_return_rates(t: ShopTables) -> DataFrame:
             F.col("total_orders").cast("bigint"),
             F.col("returned_orders").cast("bigint"),
             F.col("cancelled_orders").cast("bigint"),
-            percent("returned_orders", "total_orders").alias("return_rate_pct"),
-            percent("cancelled_orders", "total_orders").alias("cancellation_rate_pct"),
+            percent_of("returned_orders", "total_orders").alias("return_rate_pct"),
+            percent_of("cancelled_orders", "total_orders").alias("cancellation_rate_pct"),
         )
         .orderBy(F.col("return_rate_pct").desc_nulls_last(), "product_id")
     )
@@ -346,7 +346,7 @@ def discount_by_category(t: ShopTables) -> DataFrame:
         F.col("discounted_lines").cast("bigint"),
         round_money("list_value").alias("list_value"),
         round_money("paid").alias("paid"),
-        percent(F.col("list_value") - F.col("paid"), "list_value", money=True).alias("discount_pct"),
+        percent_of(F.col("list_value") - F.col("paid"), "list_value", money=True).alias("discount_pct"),
     ).orderBy(F.col("category").asc_nulls_first())
 
 
@@ -371,5 +371,5 @@ def monthly_status_mix(orders: DataFrame) -> DataFrame:
         "month",
         "status",
         F.col("orders").cast("bigint"),
-        percent(F.col("orders"), month_total).alias("share_pct"),
+        percent_of(F.col("orders"), month_total).alias("share_pct"),
     ).orderBy(F.col("month").asc_nulls_first(), F.col("status").asc_nulls_first())

@@ -104,3 +104,32 @@ def test_generated_shop_passes_checks_and_is_repeatable(spark):
     assert all(dt.date(2023, 1, 1) <= r["signup_date"] <= dt.date(2024, 12, 1) for r in c)
     assert {r["customer_name"] for r in c} >= {"Customer_0001", "Customer_0300"}
     assert all(r["order_date"] <= dt.date(2025, 11, 30) for r in orders.collect())
+
+
+def test_customers_match_python_draws(spark):
+    rows = generate.generate_customers(spark, n=300).orderBy("customer_id").collect()
+    assert [r["customer_id"] for r in rows] == list(range(1, 301))
+    first = dt.date.fromisoformat(str(generate.FIRST_SIGNUP))
+    for r in rows:
+        k = r["customer_id"]
+        assert r["customer_name"] == f"Customer_{k:04d}"
+        countries = generate.COUNTRIES
+        assert r["country"] == countries[int(draw(42, "country", k) * len(countries))]
+        assert r["segment"] == pick(draw(42, "segment", k), generate.SEGMENT_WEIGHTS)
+        shift = int(draw(42, "signup", k) * (generate.SIGNUP_SPREAD_DAYS + 1))
+        assert r["signup_date"] == first + dt.timedelta(days=shift)
+
+
+def test_products_cover_the_catalogue_in_every_variant(spark):
+    rows = generate.generate_products(spark, variants=3).collect()
+    names = [name for _, base, _ in generate.CATALOGUE for name in base]
+    assert len(rows) == 3 * len(names)
+    assert sorted(r["product_id"] for r in rows) == list(range(1, 3 * len(names) + 1))
+    ranges = {category: prices for category, _, prices in generate.CATALOGUE}
+    for r in rows:
+        base, letter = r["product_name"].rsplit(" ", 1)
+        assert base in names and letter in "ABC"
+        lo, hi = ranges[r["category"]]
+        assert lo <= r["price"] <= hi
+        share = r["cost"] / r["price"]
+        assert Decimal("0.39") <= share <= Decimal("0.71")

@@ -6,7 +6,7 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
-from orderlens.operators.ranking import previous_in_group, rank_desc, row_index, top_per_group
+from orderlens.operators.ranking import previous_in_group, rank_desc, rank_within, row_index, top_per_group
 
 
 def test_previous_in_group_with_a_hot_key(spark):
@@ -50,3 +50,20 @@ def test_top_per_group_keeps_ties(spark):
     )
     got = sorted((r["g"] or "", r["m"], r["rank"]) for r in top_per_group(df, ["g"], "m", 2).collect())
     assert got == [("", 3, 1), ("a", 9, 2), ("a", 9, 2), ("a", 10, 1), ("b", 5, 1)]
+
+
+def test_rank_within_a_hot_group_matches_brute_force(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(2000):
+        group = "hot" if i % 3 else rng.choice(["a", "b", None])  # "hot" holds two thirds of the rows
+        value = None if i % 97 == 0 else Decimal(rng.randint(0, 60))
+        rows.append((i, group, value))
+    df = spark.createDataFrame(rows, "id bigint, g string, v decimal(10,2)")
+    got = {r["id"]: r["rank"] for r in rank_within(df, ["g"], "v", ranges=9).collect()}
+    assert len(got) == len(rows)
+    for i, g, v in rows:
+        peers = [w for _, h, w in rows if h == g]
+        non_null = [w for w in peers if w is not None]
+        larger = len(non_null) if v is None else sum(1 for w in non_null if w > v)
+        assert got[i] == 1 + larger, (i, g, v)

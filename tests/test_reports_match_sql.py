@@ -24,6 +24,10 @@ ORDERED = {
     "top_customers_per_country",
     "top_customers_per_country_raw",
     "status_feed_gaps",
+    "sort_report",
+    "top_k",
+    "sort_by_group_min",
+    "thousands_label",
 }
 
 NAMES = reference_sql_names()
