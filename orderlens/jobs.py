@@ -487,6 +487,10 @@ def repeat_purchase_interval(spark: SparkSession, source: str) -> DataFrame:
     return customers.repeat_purchase_interval(_t(spark, source))
 
 
+def category_price_elasticity(spark: SparkSession, source: str) -> DataFrame:
+    return sales.category_price_elasticity(_t(spark, source))
+
+
 # ---- building blocks over the whole tables ------------------------------------
 
 

@@ -350,6 +350,56 @@ def discount_by_category(t: ShopTables) -> DataFrame:
     ).orderBy(F.col("category").asc_nulls_first())
 
 
+def category_price_elasticity(t: ShopTables) -> DataFrame:
+    """Whether deeper discounts move volume: per category, delivered units per
+    order month against that month's discount depth.
+
+    A month's discount depth is 100 x (list value - price paid) / list value
+    over its priced delivered lines (a ratio of sums, exact to 2 places).
+    Per category: the months with sales, total units, the shallowest and
+    deepest monthly discount, the Pearson correlation of monthly units with
+    depth, and the least-squares slope in units per discount point (both null
+    when either side does not vary).  Lines roll up to (category, month) with
+    a partial aggregate before any shuffle, so the per-category statistics run
+    over one row per month.
+    """
+    lines = product_lines(t).where(
+        F.col("quantity").isNotNull() & F.col("unit_price").isNotNull() & F.col("price").isNotNull()
+    )
+    monthly = (
+        lines.groupBy("category", month_key("order_date").alias("month"))
+        .agg(
+            F.sum("quantity").alias("units"),
+            F.sum(F.col("quantity") * F.col("price")).alias("list_value"),
+            F.sum(line_revenue()).alias("paid"),
+        )
+        .where(F.col("month").isNotNull() & (F.col("list_value") != 0))
+        .withColumn("discount_pct", percent_of(F.col("list_value") - F.col("paid"), "list_value", money=True))
+    )
+    x = F.col("discount_pct").cast("double")
+    y = F.col("units").cast("double")
+    per_category = monthly.groupBy("category").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.sum("units").alias("units"),
+        F.min("discount_pct").alias("min_discount_pct"),
+        F.max("discount_pct").alias("max_discount_pct"),
+        F.corr(y, x).alias("_corr"),
+        F.regr_slope(y, x).alias("_slope"),
+        F.var_pop(x).alias("_var_x"),
+        F.var_pop(y).alias("_var_y"),
+    )
+    varies = (F.col("months") > 1) & (F.col("_var_x") > 0)
+    return per_category.select(
+        "category",
+        F.col("months").cast("bigint"),
+        F.col("units").cast("bigint"),
+        "min_discount_pct",
+        "max_discount_pct",
+        F.when(varies & (F.col("_var_y") > 0), F.col("_corr")).alias("units_discount_corr"),
+        F.when(varies, F.col("_slope")).alias("units_per_discount_point"),
+    ).orderBy(F.col("category").asc_nulls_first())
+
+
 def monthly_status_mix(orders: DataFrame) -> DataFrame:
     """Orders per (order month, status as stored) and their share of the month.
 

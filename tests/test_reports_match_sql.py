@@ -28,6 +28,7 @@ ORDERED = {
     "top_k",
     "sort_by_group_min",
     "thousands_label",
+    "category_price_elasticity",
 }
 
 NAMES = reference_sql_names()
