@@ -77,18 +77,24 @@ def product_pairs(t: ShopTables, min_orders: int = 3) -> DataFrame:
     """Pairs of different products in the same delivered order, found in at least
     ``min_orders`` orders, with how often each product sells at all.
 
-    Exact market-basket counting.  Each order's distinct products are
-    self-joined on order_id, the partitioning the de-duplicated lines already
-    have, so pairs are formed inside each task without moving the lines by
-    product (where one product holds a tenth of them).  Pairs are counted
-    map-side before the shuffle by pair, and only then filtered.
+    Exact market-basket counting.  Lines are first reduced to each order's
+    distinct products, so an order with many lines contributes at most one
+    row per product, and products sold in fewer than ``min_orders`` orders are
+    dropped.  The remaining baskets are self-joined on order_id and pairs are
+    counted map-side before the shuffle by pair, and only then filtered.
     """
     basket = (
         order_lines(t).select("order_id", "product_id").where(F.col("product_id").isNotNull()).distinct()
     )
     per_product = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    a = basket.select("order_id", F.col("product_id").alias("product_a"))
-    b = basket.select("order_id", F.col("product_id").alias("product_b"))
+    # A pair can reach min_orders only if both products do (Apriori pruning).
+    # The frequent products are at most the catalogue; Spark broadcasts them
+    # when they fit the size-checked threshold, and splits a hot product's
+    # partition otherwise.
+    frequent = per_product.where(F.col("orders") >= F.lit(min_orders)).select("product_id")
+    kept = basket.join(frequent, "product_id", "left_semi")
+    a = kept.select("order_id", F.col("product_id").alias("product_a"))
+    b = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = (
         a.join(b, "order_id")
         .where(F.col("product_a") < F.col("product_b"))
