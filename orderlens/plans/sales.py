@@ -400,6 +400,38 @@ def category_price_elasticity(t: ShopTables) -> DataFrame:
     ).orderBy(F.col("category").asc_nulls_first())
 
 
+def basket_size_distribution(t: ShopTables) -> DataFrame:
+    """Delivered orders per (order month, basket size), where basket size is the
+    number of distinct products on the order, with each size's share of the
+    month's orders.
+
+    Sizes the pair analysis and tracks basket growth.  Baskets are counted at
+    order grain on the lines' order_id partitioning; only the (month, size)
+    rollup, a few rows per month, is shuffled again.  Orders without a date
+    are left out.
+    """
+    baskets = (
+        order_lines(t)
+        .groupBy("order_id", "customer_id", "order_date", "status")
+        .agg(F.countDistinct("product_id").alias("basket_size"))
+        .where(F.col("order_date").isNotNull())
+    )
+    sizes = baskets.groupBy(month_key("order_date").alias("month"), "basket_size").agg(
+        F.count(F.lit(1)).alias("orders")
+    )
+    months = sizes.groupBy("month").agg(F.sum("orders").alias("_month_orders"))
+    return (
+        sizes.join(months, "month")
+        .select(
+            "month",
+            F.col("basket_size").cast("bigint"),
+            F.col("orders").cast("bigint"),
+            percent_of("orders", "_month_orders").alias("share_pct"),
+        )
+        .orderBy("month", "basket_size")
+    )
+
+
 def monthly_status_mix(orders: DataFrame) -> DataFrame:
     """Orders per (order month, status as stored) and their share of the month.
 

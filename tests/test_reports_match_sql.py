@@ -29,6 +29,7 @@ ORDERED = {
     "sort_by_group_min",
     "thousands_label",
     "category_price_elasticity",
+    "basket_size_distribution",
 }
 
 NAMES = reference_sql_names()
