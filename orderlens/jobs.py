@@ -491,6 +491,10 @@ def category_price_elasticity(spark: SparkSession, source: str) -> DataFrame:
     return sales.category_price_elasticity(_t(spark, source))
 
 
+def segment_discount_response(spark: SparkSession, source: str) -> DataFrame:
+    return sales.segment_discount_response(_t(spark, source))
+
+
 def basket_size_distribution(spark: SparkSession, source: str) -> DataFrame:
     return sales.basket_size_distribution(_t(spark, source))
 

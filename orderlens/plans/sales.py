@@ -363,22 +363,25 @@ def category_price_elasticity(t: ShopTables) -> DataFrame:
     a partial aggregate before any shuffle, so the per-category statistics run
     over one row per month.
     """
-    lines = product_lines(t).where(
-        F.col("quantity").isNotNull() & F.col("unit_price").isNotNull() & F.col("price").isNotNull()
+    monthly = _priced_lines(t).groupBy("category", month_key("order_date").alias("month")).agg(
+        F.sum("quantity").alias("units"),
+        F.sum(F.col("quantity") * F.col("price")).alias("list_value"),
+        F.sum(line_revenue()).alias("paid"),
     )
-    monthly = (
-        lines.groupBy("category", month_key("order_date").alias("month"))
-        .agg(
-            F.sum("quantity").alias("units"),
-            F.sum(F.col("quantity") * F.col("price")).alias("list_value"),
-            F.sum(line_revenue()).alias("paid"),
-        )
-        .where(F.col("month").isNotNull() & (F.col("list_value") != 0))
-        .withColumn("discount_pct", percent_of(F.col("list_value") - F.col("paid"), "list_value", money=True))
+    return _discount_response(monthly, "category")
+
+
+def _discount_response(monthly: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: months, units, the shallowest and deepest monthly discount,
+    and the correlation and slope of monthly units on discount depth (null
+    when either side does not vary).  ``monthly`` has one row per key and
+    month with units, list_value and paid."""
+    monthly = monthly.where(F.col("month").isNotNull() & (F.col("list_value") != 0)).withColumn(
+        "discount_pct", percent_of(F.col("list_value") - F.col("paid"), "list_value", money=True)
     )
     x = F.col("discount_pct").cast("double")
     y = F.col("units").cast("double")
-    per_category = monthly.groupBy("category").agg(
+    per_key = monthly.groupBy(key).agg(
         F.count(F.lit(1)).alias("months"),
         F.sum("units").alias("units"),
         F.min("discount_pct").alias("min_discount_pct"),
@@ -389,15 +392,48 @@ def category_price_elasticity(t: ShopTables) -> DataFrame:
         F.var_pop(y).alias("_var_y"),
     )
     varies = (F.col("months") > 1) & (F.col("_var_x") > 0)
-    return per_category.select(
-        "category",
+    return per_key.select(
+        key,
         F.col("months").cast("bigint"),
         F.col("units").cast("bigint"),
         "min_discount_pct",
         "max_discount_pct",
         F.when(varies & (F.col("_var_y") > 0), F.col("_corr")).alias("units_discount_corr"),
         F.when(varies, F.col("_slope")).alias("units_per_discount_point"),
-    ).orderBy(F.col("category").asc_nulls_first())
+    ).orderBy(F.col(key).asc_nulls_first())
+
+
+def _priced_lines(t: ShopTables) -> DataFrame:
+    return product_lines(t).where(
+        F.col("quantity").isNotNull() & F.col("unit_price").isNotNull() & F.col("price").isNotNull()
+    )
+
+
+def segment_discount_response(t: ShopTables) -> DataFrame:
+    """Which customer segments respond to discounts: per segment, delivered units
+    per order month against that month's discount depth, with the same
+    statistics as ``category_price_elasticity``.
+
+    Lines roll up to (customer, month) first, so a hot customer is combined
+    map-side; the segment is attached at that grain, each distinct customer
+    row of an id counting once.
+    """
+    per_customer = _priced_lines(t).groupBy("customer_id", month_key("order_date").alias("month")).agg(
+        F.sum("quantity").alias("units"),
+        F.sum(F.col("quantity") * F.col("price")).alias("list_value"),
+        F.sum(line_revenue()).alias("paid"),
+    )
+    rows = customer_rows_with_multiplicity(t.customers, "segment")
+    monthly = (
+        per_customer.join(rows, "customer_id")
+        .groupBy("segment", "month")
+        .agg(
+            F.sum(F.col("units") * F.col("copies")).alias("units"),
+            F.sum(F.col("list_value") * F.col("copies")).alias("list_value"),
+            F.sum(F.col("paid") * F.col("copies")).alias("paid"),
+        )
+    )
+    return _discount_response(monthly, "segment")
 
 
 def basket_size_distribution(t: ShopTables) -> DataFrame:

@@ -30,6 +30,7 @@ ORDERED = {
     "thousands_label",
     "category_price_elasticity",
     "basket_size_distribution",
+    "segment_discount_response",
 }
 
 NAMES = reference_sql_names()
