@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.llm import exact_copies, packing
+from orderlens.llm import exact_copies, ngram_join, packing, personal_data, toxicity
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -30,3 +31,31 @@ def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     """Every document's pieces with their places in 4,096-token sequences."""
     return packing.pack_documents(_table(spark, source, "documents"), word_tokenizer())
+
+
+def similar_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Every document with its group of texts that share most of their four-word shingles."""
+    return ngram_join.similar_groups(_table(spark, source, "documents"), width=4, percent=85)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of them, by a hash of the id, is held out of the fit."""
+    docs = _table(spark, source, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, source, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def _span_list(spans: str) -> Column:
+    kinds = ", ".join(f"'{k}'" for k in personal_data.KINDS)
+    return F.expr(f"array_join(transform({spans}, s -> concat(array({kinds})[s.rank], ':', s.start, ':', s.end)), ',')")
+
+
+def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the known formats, and all spans as text."""
+    found = personal_data.find_personal_data(_table(spark, source, "documents"))
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.rank = {i})) as bigint)").alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)]
+    return found.select(
+        "doc_id", *counts, F.sha2(_span_list("spans"), 256).alias("base_sha256"), _span_list("sort_array(concat(spans, learned))").alias("spans")
+    )

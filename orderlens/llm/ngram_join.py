@@ -20,43 +20,18 @@ group.  Documents with equal sets count as one row of the matrix throughout.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.batches import broadcast_if_small, spread_keys, text_slices
 from orderlens.llm.components import components
 from orderlens.llm.shingles import mix, shingle_sets
 
-_TEXT_BYTES = 8 << 20
-BROADCAST_ROWS = 1_000_000
-
-
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
-    """The ids and texts of (id, text) batches, a few megabytes of text at a time."""
-    for batch in batches:
-        ids, texts, size = [], [], 0
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            text = text.as_py()
-            ids.append(key)
-            texts.append(text)
-            size += len(text or "")
-            if size > _TEXT_BYTES:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-        if ids:
-            yield ids, texts
-
-
-def spread_keys(spark: SparkSession) -> list[int]:
-    """Numbers that Spark's hash partitioning sends to a partition each."""
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    place = F.pmod(F.hash(F.col("id").cast("int")), F.lit(parts))
-    keys = spark.range(0, 40 * parts, 1, 1).groupBy(place).agg(F.min("id").cast("int").alias("key")).collect()
-    return sorted(r["key"] for r in keys)
 
 
 def _rows(schema: pa.Schema, **columns) -> pa.RecordBatch:
@@ -316,17 +291,16 @@ def similar_groups(
     Documents link when the Jaccard similarity of their sets of ``width``-word
     shingles is at least ``percent`` hundredths.  A text with fewer words is
     one shingle.  Null, empty and blank texts have no shingles and link with
-    nothing.  Ids must be integers without nulls or repeats; other columns are
-    not read.
+    nothing.  Ids are integers; rows without an id are left out, and texts with
+    the same id belong to one group.  Other columns are not read.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     rows = document_sets(texts, width).checkpoint()
     same = ["set_a", "set_b", "n_shingles"]
     distinct = rows.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.max("repeated").alias("repeated"))
     distinct = distinct.checkpoint()
     live = distinct.where(100 * F.col("repeated") >= percent * F.col("n_shingles")).select(F.col("first").alias("doc_id"))
-    if live.count() <= BROADCAST_ROWS:
-        live = F.broadcast(live)
+    live = broadcast_if_small(live, 1_000_000)
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, part in text_slices(batches):
@@ -344,6 +318,16 @@ def similar_groups(
     )
 
 
+def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of similar texts, the one with the smallest id; all columns stay.
+
+    Rows without an id are kept.
+    """
+    groups = similar_groups(docs, width, percent, id_col, text_col)
+    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct().checkpoint()
+    return docs.join(broadcast_if_small(dropped, 1_000_000), F.col(id_col).cast("bigint") == F.col("_dropped"), "left_anti")
+
+
 def _product_links(sets: DataFrame, percent: int, rows_per_block: int, shingles_per_block: int) -> DataFrame:
     """(a, b): links that connect every group of similar sets."""
     rare = rare_shingles(sets, percent).checkpoint()
