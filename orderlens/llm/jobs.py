@@ -6,11 +6,13 @@ The folder holds one ``<table>.parquet`` per table.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import exact_copies, ngram_join, packing, personal_data, toxicity
+from orderlens.llm import archives, exact_copies, ngram_join, packing, personal_data, toxicity, url_filter
+from orderlens.session import checkpoint_root
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -59,3 +61,19 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(_span_list("spans"), 256).alias("base_sha256"), _span_list("sort_array(concat(spans, learned))").alias("spans")
     )
+
+
+def archived_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Writes every page to web archives and returns what they hold when read back."""
+    folder = f"{checkpoint_root(spark)}/archives/{uuid.uuid4().hex}"
+    index = archives.write_archives(_table(spark, source, "pages"), folder, least_bytes=1000)
+    return archives.read_archives(index, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+# Hosts and paths that are allowed or blocked whatever the rest of the URL says.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def judged_urls(spark: SparkSession, source: str) -> DataFrame:
+    """Every page's URL with its verdict, from the rules above or a model that learns from them."""
+    return url_filter.judge_urls(_table(spark, source, "pages"), URL_RULES)

@@ -356,4 +356,5 @@ def _product_links(sets: DataFrame, percent: int, rows_per_block: int, shingles_
         own = root != np.arange(len(root))
         return pa.table({"a": docs[own], "b": docs[root[own]]})
 
-    return placed.groupBy("component", "i", "j").applyInArrow(product, "a bigint, b bigint")
+    # One key of its own: grouping by the columns would leave all blocks of a cluster in the join's partition.
+    return placed.groupBy(F.struct("component", "i", "j").alias("block")).applyInArrow(product, "a bigint, b bigint")
