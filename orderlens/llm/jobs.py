@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import archives, exact_copies, ngram_join, packing, personal_data, toxicity, url_filter
+from orderlens.llm import archives, exact_copies, ngram_join, packing, personal_data, toxicity, url_filter, vector_links
 from orderlens.session import checkpoint_root
 
 
@@ -77,3 +77,8 @@ URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "b
 def judged_urls(spark: SparkSession, source: str) -> DataFrame:
     """Every page's URL with its verdict, from the rules above or a model that learns from them."""
     return url_filter.judge_urls(_table(spark, source, "pages"), URL_RULES)
+
+
+def near_duplicate_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and their group."""
+    return vector_links.linked_vectors(_table(spark, source, "embeddings"), least=0.9)
