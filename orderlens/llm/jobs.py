@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import archives, exact_copies, ngram_join, packing, personal_data, toxicity, url_filter, vector_links
+from orderlens.llm import archives, exact_copies, ngram_join, packing, personal_data, segmentation, toxicity, url_filter, vector_links
 from orderlens.session import checkpoint_root
 
 
@@ -82,3 +82,14 @@ def judged_urls(spark: SparkSession, source: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, source: str) -> DataFrame:
     """Every embedding with its number of near duplicates and their group."""
     return vector_links.linked_vectors(_table(spark, source, "embeddings"), least=0.9)
+
+
+def piece_vocabulary() -> bytes:
+    """The piece vocabulary in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
+def segmented_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The three best segmentations of every document."""
+    return segmentation.segment_documents(_table(spark, source, "documents"), piece_vocabulary(), n=3)
