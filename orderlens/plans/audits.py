@@ -123,7 +123,7 @@ def status_domain_audit(orders: DataFrame) -> DataFrame:
         F.col("status").isNull() | ~F.col("status").isin(*KNOWN_STATUSES)
     )
     per_text = unknown.groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
-    folded = F.lower(F.trim(F.col("status")))
+    folded = F.lower(F.regexp_replace("status", r"^\s+|\s+\z", ""))
     near = F.filter(known, lambda k: F.lower(k) == folded)
     return per_text.select(
         "status", F.col("orders").cast("bigint"), F.try_element_at(near, F.lit(1)).alias("near_match")

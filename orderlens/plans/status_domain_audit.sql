@@ -7,7 +7,7 @@ WITH o AS (SELECT DISTINCT * FROM shop_orders),
        GROUP BY status)
 SELECT status,
        CAST(orders AS BIGINT) AS orders,
-       CASE lower(trim(status))
+       CASE lower(regexp_replace(status, '^\s+|\s+$', '', 'g'))
             WHEN 'delivered' THEN 'Delivered'
             WHEN 'shipped' THEN 'Shipped'
             WHEN 'cancelled' THEN 'Cancelled'

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime options the plans rely on (all can be changed per session).
 RECOMMENDED_CONF = {
@@ -87,6 +88,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was written there yet.
+
+    Any other failure to read is raised, so that lost access never looks like an empty table.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        # The second condition: a folder that holds only what a broken-off first write left.
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one source: a rerun resumes or replaces it."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]

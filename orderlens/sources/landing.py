@@ -67,11 +67,12 @@ HEADERS = {target: ",".join(f.name for f in fields) for target, fields in TARGET
 # A field after its separator: quoted (doubled quotes inside, ending where the
 # field ends) or a run of non-commas.  The text is matched with one comma put
 # in front, so every field, empty ones included, consumes its own separator.
-_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
-_INTEGER = r"^[+-]?[0-9]+$"
-_MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# The possessive step keeps long quoted fields off the matcher's stack.
+_FIELD = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
+_QUOTED = r'^"(?:[^"]|"")*+"\z'
+_INTEGER = r"^[+-]?[0-9]+\z"
+_MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _FILE = r"^drop/([^/]+)/[^/]+\.csv$"
 
 
@@ -109,7 +110,7 @@ def classify_lines(lines: DataFrame, header_verdicts: DataFrame | None = None) -
     judged elsewhere (the streaming ingest keeps them as it goes); by default
     they are computed from ``lines``.
     """
-    text = F.regexp_replace(F.col("line"), r"\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     parsed = lines.select(
         "line_id",
         "file_name",
@@ -155,7 +156,7 @@ def classify_lines(lines: DataFrame, header_verdicts: DataFrame | None = None) -
 
 def judge_headers(lines: DataFrame) -> DataFrame:
     """One row per file whose line 1 is present: (file_name, header_ok)."""
-    text = F.regexp_replace(F.col("line"), r"\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     target = F.regexp_extract(F.col("file_name"), _FILE, 1)
     expected = F.lit(None).cast("string")
     for name, header in HEADERS.items():

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.columns import DELIVERED, RETURNED
 from orderlens.model import STATUS_EVENTS_SCHEMA
 from orderlens.plans import feed
+from orderlens.session import read_if_written
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,10 +48,7 @@ def run_until_caught_up(writer) -> None:
 
 def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
     """All batches written to a log so far (empty when none)."""
-    try:
-        return spark.read.parquet(log).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return read_if_written(spark, log, schema).drop("batch_id")
 
 
 # ---- de-duplicated feed ----------------------------------------------------
@@ -61,26 +59,21 @@ def status_event_dedup(
     events_path: str,
     out_path: str,
     checkpoint: str,
-    copy_window: dt.timedelta = dt.timedelta(days=1),
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep the first arrival of each event_id and drop later copies.
+    """The feed with one row per event_id, however late or out of order its files land.
 
-    Copies arrive close together, so the de-duplication state only spans
-    ``copy_window`` of arrival time (a watermark on received_at) instead of
-    every event ever seen.  The Parquet file sink records its commits, so a
-    restart never writes an event twice.  Returns the de-duplicated feed.
+    Each batch goes to a folder named by its batch id, which a replay after a
+    stop overwrites.  Copies are dropped within a batch before it is written,
+    and across batches on reading.
     """
+
+    def log_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.dropDuplicates(["event_id"]).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
     events = file_stream(spark, events_path, STATUS_EVENTS_SCHEMA, max_files_per_trigger)
-    seconds = int(copy_window.total_seconds())
-    unique = events.withWatermark("received_at", f"{seconds} seconds").dropDuplicatesWithinWatermark(["event_id"])
-    run_until_caught_up(
-        unique.writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return spark.read.schema(STATUS_EVENTS_SCHEMA).parquet(out_path)
+    run_until_caught_up(events.writeStream.foreachBatch(log_batch).option("checkpointLocation", checkpoint))
+    return read_log(spark, out_path, STATUS_EVENTS_SCHEMA).dropDuplicates(["event_id"])
 
 
 # ---- hourly counts -----------------------------------------------------------
@@ -97,39 +90,11 @@ def status_event_counts_hourly(
     """Hourly counts of distinct status events by status, ignoring events delivered
     more than ``allowed`` after they happened.
 
-    The watermark on event_time trails by ``allowed``; in arrival order every
-    event within the allowed delay is newer than the watermark, so only the
-    too-late events are dropped, and each hour is appended once, when the
-    watermark passes its end.  Hours still open when the feed is caught up
-    are counted from the feed itself (events after the last closed hour) and
-    added to the result, so the returned table covers the whole feed.
+    Only an event's own delay decides, not when its file lands, so the counts
+    come from the de-duplicated log of all events so far.
     """
-    allowed_micros = int(allowed.total_seconds() * 1_000_000)
-    delay = F.unix_micros("received_at") - F.unix_micros("event_time")
-    events = file_stream(spark, events_path, STATUS_EVENTS_SCHEMA, max_files_per_trigger)
-    counted = (
-        events.where(F.col("status").isNotNull() & (delay <= F.lit(allowed_micros)))
-        .withWatermark("event_time", f"{int(allowed.total_seconds())} seconds")
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy(F.window("event_time", "1 hour"), "status")
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select(F.col("window.start").alias("window_start"), "status", F.col("events").cast("bigint"))
-    )
-    run_until_caught_up(
-        counted.writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    closed = spark.read.schema("window_start timestamp, status string, events bigint").parquet(out_path)
-    last = closed.agg(F.max("window_start").alias("m")).collect()[0]["m"]
-    raw = spark.read.schema(STATUS_EVENTS_SCHEMA).parquet(events_path)
-    if last is not None:
-        raw = raw.where(F.col("event_time") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
-    still_open = feed.hourly_status_counts(raw, allowed)
-    if last is not None:
-        still_open = still_open.where(F.col("window_start") > F.lit(last))
-    return closed.unionByName(still_open).orderBy("window_start", "status")
+    events = status_event_dedup(spark, events_path, out_path, checkpoint, max_files_per_trigger)
+    return feed.hourly_status_counts(events, allowed).orderBy("window_start", "status")
 
 
 # ---- status merge --------------------------------------------------------

@@ -24,22 +24,19 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.columns import DELIVERED, line_revenue, month_key, round_money
 from orderlens.model import ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA
+from orderlens.session import read_if_written
 
 RESULT_SCHEMA = "num_orders bigint, revenue decimal(38,2), month string"
 
 
 def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    stored = read_if_written(spark, path, schema)
+    return stored.select(*spark.createDataFrame([], schema).columns)
 
 
 def applied_batches(spark: SparkSession, root: str) -> set[int]:
-    try:
-        return {r["batch_id"] for r in spark.read.parquet(f"{root}/ledger").select("batch_id").distinct().collect()}
-    except Exception:
-        return set()
+    ledger = read_if_written(spark, f"{root}/ledger", "applied bigint, batch_id int")
+    return {r["batch_id"] for r in ledger.select("batch_id").distinct().collect()}
 
 
 def apply_batch(spark: SparkSession, root: str, batch_id: int, orders: DataFrame, order_items: DataFrame) -> bool:

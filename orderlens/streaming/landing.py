@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.model import LANDING_LINES_SCHEMA
+from orderlens.session import read_if_written
 from orderlens.sources import landing
 from orderlens.streaming.feed import file_stream, read_log, run_until_caught_up
 
@@ -36,10 +37,7 @@ def _typed_schema(target: str) -> str:
 
 
 def _before(spark: SparkSession, log: str, schema: str, batch_id: int) -> DataFrame:
-    try:
-        return spark.read.parquet(log).where(F.col("batch_id") < batch_id).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return read_if_written(spark, log, f"{schema}, batch_id int").where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def ingest_batch(spark: SparkSession, root: str, lines: DataFrame, batch_id: int) -> None:

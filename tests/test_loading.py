@@ -222,3 +222,32 @@ def test_clean_and_load_counts_and_passes_checks(spark, scratch_dir):
 
 
 SCHEMAS_ORDER = ("customers", "products", "shop_orders", "order_items")
+
+
+def test_landing_takes_long_quoted_fields_and_one_carriage_return(spark):
+    """Made-up lines: a very long quoted name, and a name that ends in a carriage return of its own."""
+    name = 'a ""b"", ' * 20_000
+    file = "drop/customers/long.csv"
+    rows = [
+        (1, file, 1, landing.HEADERS["customers"]),
+        (2, file, 2, f'7,"{name}",UK,Consumer,2024-01-01\r'),
+        (3, file, 3, "8,Ann,UK,Consumer,2024-01-01\r\r"),
+    ]
+    classified = landing.classify_lines(spark.createDataFrame(rows, LANDING_LINES_SCHEMA))
+    loaded = landing.typed_table(classified, "customers").collect()
+    assert [(r["customer_id"], r["customer_name"]) for r in loaded] == [(7, name.replace('""', '"'))]
+    assert [r["reason"] for r in landing.quarantine(classified).collect()] == ["bad_signup_date"]
+
+
+def test_damaged_pointer_is_no_empty_warehouse(spark, scratch_dir):
+    import os
+
+    root = f"{scratch_dir}/damaged"
+    table = spark.range(3)
+    warehouse.publish(spark, root, {"t": table})
+    warehouse.publish(spark, root, {"t": table.where("id > 0")})
+    assert warehouse.read_published(spark, root, "t").count() == 2
+    with open(os.path.join(root, "_current", "part-damaged.parquet"), "w") as f:
+        f.write("no table")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        warehouse.current_generation(spark, root)

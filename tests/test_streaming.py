@@ -3,13 +3,14 @@ feed, whatever the batch sizes and however often the job is restarted."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens import jobs
-from orderlens.model import read_table
+from orderlens.model import STATUS_EVENTS_SCHEMA, read_table
 from orderlens.plans import feed
 from orderlens.streaming import feed as streams
 from orderlens.streaming import reference_sql
@@ -77,3 +78,17 @@ def test_stream_dedup_and_hourly_over_split_feed(spark, sf0001, scratch_dir):
     )
     assert_same(spark_rows(hourly), spark_rows(feed.hourly_status_counts(events)))
     assert hourly.groupBy("window_start", "status").count().where(F.col("count") > 1).count() == 0
+
+
+def test_events_that_land_late_are_kept(spark, scratch_dir):
+    """Files that land in reverse time order, with a restart between them, give the batch result."""
+    day = dt.datetime(2025, 3, 1, 12)
+    folder = f"{scratch_dir}/late-files"
+    schema = STATUS_EVENTS_SCHEMA
+    made_up = [[(2, 20, "Delivered", day, day), (2, 20, "Delivered", day, day)], [(1, 10, "Shipped", day - dt.timedelta(days=9), day - dt.timedelta(days=9))], [(2, 20, "Delivered", day, day)]]
+    for rows in made_up:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        unique = streams.status_event_dedup(spark, folder, f"{scratch_dir}/late-log", f"{scratch_dir}/late-checkpoint")
+    assert sorted(r["event_id"] for r in unique.collect()) == [1, 2]
+    hourly = streams.status_event_counts_hourly(spark, folder, f"{scratch_dir}/late-log", f"{scratch_dir}/late-checkpoint")
+    assert [(r["status"], r["events"]) for r in hourly.collect()] == [("Shipped", 1), ("Delivered", 1)]
