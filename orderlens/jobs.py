@@ -658,14 +658,12 @@ def generate_customers(spark: SparkSession, source: str) -> DataFrame:
     """Stand-in customers, as many as the stored table has rows."""
     from orderlens.operators import generate
 
-    n = read_table(spark, source, "customers").count()
-    return generate.generate_customers(spark, n=n)
+    customers = read_table(spark, source, "customers")
+    return generate.generate_customers(customers, n=customers.count())
 
 
 def generate_products(spark: SparkSession, source: str) -> DataFrame:
-    """The stand-in catalogue in enough variants to cover the stored products."""
+    """A stand-in for every stored product."""
     from orderlens.operators import generate
 
-    names = sum(len(names) for _, names, _ in generate.CATALOGUE)
-    rows = read_table(spark, source, "products").count()
-    return generate.generate_products(spark, variants=max(1, -(-rows // names)))
+    return generate.generate_products(read_table(spark, source, "products"))

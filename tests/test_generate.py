@@ -83,14 +83,24 @@ def test_mixes_follow_the_weights(spark, sf001):
     assert items.where(F.col("unit_price").isNull() | F.col("product_id").isNull()).count() == 0
 
 
+def stored_products(spark, count: int = 64):
+    """A made-up catalogue: two categories, one of them also in another spelling, and one product without any."""
+    rows = [(i, f"Thing {'ABC'[i % 3]}", ("Toys", " toys", "Tools")[i % 3], Decimal(10 + i)) for i in range(1, count)]
+    return spark.createDataFrame([*rows, (count, "Odd", None, Decimal(5))], "product_id bigint, product_name string, category string, price decimal(12,2)")
+
+
+def stored_customers(spark):
+    return spark.createDataFrame([("Italy",), ("Italy",), ("italy ",), ("Spain",), (None,), ("",), ("UK",)], "country string")
+
+
 def test_generated_shop_passes_checks_and_is_repeatable(spark):
     from orderlens.operators import quality
 
-    customers = generate.generate_customers(spark, n=300, seed=5)
-    products = generate.generate_products(spark, variants=2, seed=5)
-    assert products.count() == 64
+    customers = generate.generate_customers(stored_customers(spark), n=300, seed=5)
+    products = generate.generate_products(stored_products(spark).where("category IS NOT NULL"), seed=5)
+    assert products.count() == 63
     assert sorted(tuple(r) for r in customers.collect()) == sorted(
-        tuple(r) for r in generate.generate_customers(spark, n=300, seed=5).repartition(3).collect()
+        tuple(r) for r in generate.generate_customers(stored_customers(spark), n=300, seed=5).repartition(3).collect()
     )
     orders = generate.generate_orders(customers, attempts=2000, seed=5)
     items = generate.generate_order_items(orders, products, seed=5)
@@ -99,7 +109,7 @@ def test_generated_shop_passes_checks_and_is_repeatable(spark):
         assert all(r["violations"] == 0 for r in check(tables).collect())
     p = products.collect()
     assert all(r["cost"] <= r["price"] for r in p)
-    assert {r["product_name"] for r in p} >= {"Laptop A", "Laptop B", "Hair Dryer B"}
+    assert {r["product_name"] for r in p} >= {"Thing 1", "Thing 2", "Thing 63"}
     c = customers.collect()
     assert all(dt.date(2023, 1, 1) <= r["signup_date"] <= dt.date(2024, 12, 1) for r in c)
     assert {r["customer_name"] for r in c} >= {"Customer_0001", "Customer_0300"}
@@ -107,29 +117,24 @@ def test_generated_shop_passes_checks_and_is_repeatable(spark):
 
 
 def test_customers_match_python_draws(spark):
-    rows = generate.generate_customers(spark, n=300).orderBy("customer_id").collect()
+    rows = generate.generate_customers(stored_customers(spark), n=300).orderBy("customer_id").collect()
     assert [r["customer_id"] for r in rows] == list(range(1, 301))
     first = dt.date.fromisoformat(str(generate.FIRST_SIGNUP))
     for r in rows:
         k = r["customer_id"]
         assert r["customer_name"] == f"Customer_{k:04d}"
-        countries = generate.COUNTRIES
+        countries = ("Italy", "Spain", "UK")
         assert r["country"] == countries[int(draw(42, "country", k) * len(countries))]
         assert r["segment"] == pick(draw(42, "segment", k), generate.SEGMENT_WEIGHTS)
         shift = int(draw(42, "signup", k) * (generate.SIGNUP_SPREAD_DAYS + 1))
         assert r["signup_date"] == first + dt.timedelta(days=shift)
 
 
-def test_products_cover_the_catalogue_in_every_variant(spark):
-    rows = generate.generate_products(spark, variants=3).collect()
-    names = [name for _, base, _ in generate.CATALOGUE for name in base]
-    assert len(rows) == 3 * len(names)
-    assert sorted(r["product_id"] for r in rows) == list(range(1, 3 * len(names) + 1))
-    ranges = {category: prices for category, _, prices in generate.CATALOGUE}
+def test_every_stored_product_gets_a_stand_in(spark):
+    rows = generate.generate_products(stored_products(spark, 3000)).collect()
+    assert sorted(r["product_id"] for r in rows) == list(range(1, 3001))
+    assert len({r["product_name"] for r in rows}) == 3000
+    assert {r["category"] for r in rows} == {"Toys", "Tools", None}
     for r in rows:
-        base, letter = r["product_name"].rsplit(" ", 1)
-        assert base in names and letter in "ABC"
-        lo, hi = ranges[r["category"]]
-        assert lo <= r["price"] <= hi
-        share = r["cost"] / r["price"]
-        assert Decimal("0.39") <= share <= Decimal("0.71")
+        assert (5 if r["category"] is None else 11) <= r["price"] <= 3009
+        assert Decimal("0.39") <= r["cost"] / r["price"] <= Decimal("0.71")
