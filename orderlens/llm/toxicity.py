@@ -135,8 +135,9 @@ def fit_weights(rows: np.ndarray, swapped: np.ndarray, toxic: np.ndarray, share:
     penalty[:-1, :-1] += fairness * change.T @ change
     w = np.zeros(x.shape[1])
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        gradient = x.T @ (share * (p - toxic)) + penalty @ w
+        # Single precision throughout, so that no second copy of the matrix is made.
+        p = 1 / (1 + np.exp(-np.clip(x @ w.astype(np.float32), -30, 30)))
+        gradient = x.T @ (share * (p - toxic)).astype(np.float32) + penalty @ w
         step = np.linalg.solve((x * (share * p * (1 - p))[:, None].astype(np.float32)).T @ x + penalty, gradient)
         w = w - step * min(1.0, 5 / max(1e-9, np.abs(step).max()))
         if np.abs(step).max() < 1e-4:
