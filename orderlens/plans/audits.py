@@ -61,8 +61,8 @@ def order_lines_enriched(t: ShopTables) -> DataFrame:
         )
     )
     # Customer attributes are attached at order grain (fewer rows through the
-    # join that holds the hot guest account); the lines then join their order
-    # on the order_id partitioning both sides already have.
+    # join that holds the hot guest account); the orders are then partitioned
+    # by order_id again to meet their lines.
     orders = unique_orders(t.orders).join(customers, "customer_id", "left")
     return (
         unique_lines(t.order_items)
