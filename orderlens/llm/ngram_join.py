@@ -53,7 +53,7 @@ _ASKED = pa.schema(
         ("to", pa.int32()), ("sender", pa.int32()), ("owners", pa.binary()), ("counts", pa.binary()), ("columns", pa.binary()),
         ("places", pa.binary()), ("docs", pa.binary()), ("known", pa.binary()),
     ]
-)
+)
 _ASKED_SQL = "to int, sender int, owners binary, counts binary, columns binary, places binary, docs binary, known binary"
 
 
@@ -106,7 +106,7 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
                 yield _rows(
                     _ASKED, to=[int(keys[i])], sender=[sender], owners=[kinds.tobytes()], counts=[counts.astype(np.uint32).tobytes()],
                     columns=[columns[part].astype(np.uint32).tobytes()], places=[places.astype(np.int32).tobytes()],
-                )
+                )
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = []

@@ -36,7 +36,7 @@ _KIND = pa.schema(
         ("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("score", pa.float64()),
         ("others", pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(_CHANGE))]))),
     ]
-)
+)
 
 
 class Pieces:

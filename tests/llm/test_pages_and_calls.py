@@ -55,7 +55,7 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert [(r["call_id"], r["role"], r["state"]) for r in got] == [
         (None, "user", None), ("a", "assistant", "linked"), ("a", "tool", "linked"), ("b", "assistant", "unanswered"),
         ("c", "tool", "orphan"), ("d", "assistant", "unanswered"), ("e", "assistant", "unanswered"),
-    ]
+    ]
     errors = {r["call_id"]: r["errors"] for r in got if r["role"] == "assistant"}
     assert errors["a"] == [] and sorted(errors["b"]) == ["n is no integer", "q is missing", "z is unknown"]
     assert errors["d"] == ["arguments are no JSON object"] and errors["e"] == ["unknown tool"]
