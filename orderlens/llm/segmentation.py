@@ -6,15 +6,16 @@ estimates of what is still missing for an A* search that runs backward from the
 word's end, so the search meets the segmentations in order of their score.
 
 Pieces do not reach over the space before a word, so a text's next best
-segmentation changes the words that lose least by it.  The alternatives are
-returned as such changes to the best one; ``expand`` gives their full ids.
+segmentation changes the words that lose least by it.  A pass over all new words
+at once finds each word's best segmentation and what its second best loses; the
+search is left to the few words of a text that lose least.  The alternatives are
+returned as changes to the best segmentation; ``expand`` gives their full ids.
 """
 
 from __future__ import annotations
 
 import functools
 import heapq
-import itertools
 import math
 import re
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.batches import text_slices
 
 _WORDS_KEPT = 500_000
+_LONG_WORD = 60  # characters; longer words are rare and searched one by one
 # A run of spaces with what follows up to the next space; the vocabulary writes a space as U+2581.
 _WORD = re.compile("▁+[^▁]*|[^▁]+")
 SEGMENTED = "doc_id bigint, ids array<int>, score double, others array<struct<score:double,changes:array<struct<start:int,length:int,ids:array<int>>>>>"
@@ -52,6 +54,89 @@ class Pieces:
         self.beginnings = {piece[:i] for piece in self.ids for i in range(1, len(piece) + 1)}
         self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.spelled = min(score for _, score in self.ids.values()) - 10.0  # for each byte, worse than any piece
+        # The beginnings as a tree, for lookups of many at once: a table for ASCII characters, and for the others
+        # (node, next character) as one sorted number -> next node.
+        nodes = {"": 0} | {part: i for i, part in enumerate(sorted(self.beginnings), 1)}
+        steps = np.array(sorted((nodes[part[:-1]] << 21 | ord(part[-1]), i) for part, i in nodes.items() if part))
+        ascii_steps = steps[steps[:, 0] & 0x1FFFFF < 128]
+        self.ascii = np.zeros((len(nodes), 128), np.int32)
+        self.ascii[ascii_steps[:, 0] >> 21, ascii_steps[:, 0] & 127] = ascii_steps[:, 1]
+        self.steps, self.next_node = steps.T.copy()
+        self.piece_at, self.score_at = np.full(len(nodes), -1), np.zeros(len(nodes))
+        for piece, (i, score) in self.ids.items():
+            self.piece_at[nodes[piece]], self.score_at[nodes[piece]] = i, score
+
+    def _follow(self, node: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """The nodes one character further; 0 where no piece goes on so."""
+        wide = np.flatnonzero(chars >= 128)
+        following = self.ascii[node, chars & 127].astype(np.int64)
+        steps = node[wide] << 21 | chars[wide]
+        i = np.minimum(np.searchsorted(self.steps, steps), len(self.steps) - 1)
+        following[wide] = np.where(self.steps[i] == steps, self.next_node[i], 0)
+        return following
+
+    def _arcs(self, chars: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(start, length, score, piece) of every piece in ``chars``; a character to spell has -1 - its code as piece."""
+        found, at, node, length = [], places, np.zeros(len(places), np.int64), 0
+        while len(at):
+            node = self._follow(node, chars[at + length])
+            length += 1
+            whole = self.piece_at[node] >= 0
+            found.append((at[whole], np.full(whole.sum(), length), self.score_at[node[whole]], self.piece_at[node[whole]]))
+            if length == 1:
+                spell = at[~whole]
+                codes = chars[spell]
+                size = 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
+                found.append((spell, np.ones(len(spell), np.int64), self.spelled * size, -1 - codes))
+            at, node = at[node > 0], node[node > 0]
+        return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+    def best(self, words: list[str]) -> list[tuple[bytes, float, float]]:
+        """Each word's best segmentation as 32-bit ids, its score, and what the second best loses (infinite without one)."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        chars = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), "<u4").astype(np.int64)  # no piece holds "\0"
+        ends = np.cumsum(sizes + 1) - 1
+        begins = ends - sizes
+        inside = np.ones(len(chars), bool)
+        inside[ends] = False
+        start, length, score, piece = self._arcs(chars, np.flatnonzero(inside))
+        # By end within the word, then length: each group has at most one arc per word, and all that it builds on is done.
+        reach = start + length - np.repeat(begins, sizes + 1)[start]
+        group = reach * (_LONG_WORD + 1) + length
+        order = np.argsort(group, kind="stable")
+        start, length, score, piece = start[order], length[order], score[order], piece[order]
+        first, second = np.full(len(chars), -np.inf), np.full(len(chars), -np.inf)
+        first[begins] = 0.0
+        via = np.zeros(len(chars), np.int64)
+        edges = [0, *(np.flatnonzero(np.diff(group[order])) + 1).tolist(), len(order)]
+        for a, b in zip(edges, edges[1:]):
+            source = start[a:b]
+            end = source + length[a]
+            new, old = first[source] + score[a:b], first[end]
+            second[end] = np.maximum(np.minimum(old, new), np.maximum(second[end], second[source] + score[a:b]))
+            first[end] = np.maximum(old, new)
+            better = new > old
+            via[end[better]] = np.arange(a, b)[better]
+        # All words backward at once, one piece a step.
+        word, at, walked = np.arange(len(words)), ends, []
+        while len(word):
+            arc = via[at]
+            walked.append((word, piece[arc]))
+            at = start[arc]
+            more = at > begins[word]
+            word, at = word[more], at[more]
+        owner, pieces = (np.concatenate(column) for column in zip(*reversed(walked), strict=True))
+        order = np.argsort(owner, kind="stable")
+        pieces, cuts = pieces[order], np.cumsum(np.bincount(owner, minlength=len(words)))
+        data, cuts = pieces.astype("<i4").tobytes(), (4 * cuts).tolist()
+        ids = [data[a:b] for a, b in zip([0, *cuts], cuts)]
+        for i in np.unique(owner[order][pieces < 0]).tolist():
+            ids[i] = np.array([x for p in np.frombuffer(ids[i], "<i4").tolist() for x in ([p] if p >= 0 else self.spell(chr(-1 - p)))], "<i4").tobytes()
+        top = first[ends]
+        return list(zip(ids, top.tolist(), (top - second[ends]).tolist(), strict=True))
+
+    def spell(self, character: str) -> tuple[int, ...]:
+        return tuple(self.bytes[b] for b in character.encode("utf-8", "replace"))
 
     def word(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of a word, best first."""
@@ -62,7 +147,7 @@ class Pieces:
             before, end = best[start], start + 1
             part = word[start]
             if part not in self.ids:
-                spelled = tuple(self.bytes[b] for b in part.encode("utf-8", "replace"))
+                spelled = self.spell(part)
                 score = self.spelled * len(spelled)
                 arcs[end].append((start, score, spelled))
                 best[end] = max(best[end], before + score)
@@ -100,37 +185,78 @@ class Pieces:
         return found
 
 
+class Segmenter:
+    """Segments texts ``n`` ways; keeps the words already seen, up to a bound."""
+
+    def __init__(self, pieces: Pieces, n: int):
+        self.pieces, self.n = pieces, n
+        self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.searched: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
+
+    def learn(self, words: set[str]) -> None:
+        """Finds the best segmentation of every word not known yet."""
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > _WORDS_KEPT:
+            self.known.clear()
+            self.searched.clear()
+            new = words
+        short = [word for word in new if len(word) <= _LONG_WORD]
+        for i in range(0, len(short), 50_000):
+            part = short[i : i + 50_000]
+            self.known.update(zip(part, self.pieces.best(part), strict=True))
+        for word in new:
+            if len(word) > _LONG_WORD:
+                (score, ids), *others = self.pieces.word(word, 2)
+                self.known[word] = np.array(ids, "<i4").tobytes(), score, score - others[0][0] if others else math.inf
+
+    def ways(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+        """The word's ``n`` best segmentations, the one in ``known`` first."""
+        if word not in self.searched:
+            data, score, _ = self.known[word]
+            ids = tuple(np.frombuffer(data, "<i4").tolist())
+            others = [way for way in self.pieces.word(word, self.n) if way[1] != ids]
+            self.searched[word] = [(score, ids), *others[: self.n - 1]]
+        return self.searched[word]
+
+    def segment(self, words: list[str]) -> tuple[np.ndarray, float, list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]]:
+        """(ids, score, others) of a text's words, all of them known."""
+        if not words:
+            return np.zeros(0, "<i4"), 0.0, []
+        parts, scores, losses = zip(*map(self.known.__getitem__, words), strict=True)
+        total = math.fsum(scores)
+        # A word can change in one of the n - 1 best others only if it is among the n - 1 that lose least.
+        least = range(len(words)) if len(words) < self.n else np.argpartition(losses, self.n - 1)[: self.n - 1].tolist()
+        loses = [i for i in least if losses[i] < math.inf]
+        combined: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
+        for i in loses:
+            lost = [way[0] for way in self.ways(words[i])]
+            combined = heapq.nsmallest(
+                self.n, ((loss + lost[0] - s, (*changes, (i, k)) if k else changes) for loss, changes in combined for k, s in enumerate(lost))
+            )
+        starts = {i: sum(map(len, parts[:i])) // 4 for i in loses}
+        others = [
+            (total - loss, [(starts[i], len(parts[i]) // 4, self.ways(words[i])[k][1]) for i, k in sorted(changes)])
+            for loss, changes in combined[1:]
+        ]
+        return np.frombuffer(b"".join(parts), "<i4"), total, others
+
+
 @functools.lru_cache(maxsize=2)
-def load_pieces(model: bytes, n: int = 1) -> tuple[Pieces, dict]:
-    """The vocabulary, and a table of words already segmented ``n`` ways."""
-    return Pieces(model), {}
-
-
-def segment(text: str, model: bytes, n: int) -> tuple[list[int], float, list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]]:
-    """(ids, score, others): the best segmentation, and the next ``n - 1`` as (score, changes to it)."""
-    pieces, known = load_pieces(model, n)
-    if len(known) > _WORDS_KEPT:
-        known.clear()
-    words = _WORD.findall(pieces.model.normalize(text))
-    for word in set(words).difference(known):
-        way = tuple(pieces.word(word, n))  # tuples of numbers cost the garbage collector nothing
-        known[word] = way[0][1], way[0][0], way[0][0] - way[1][0] if len(way) > 1 else math.inf, way
-    found = [known[word] for word in words]
-    parts, scores, losses, ways = zip(*found, strict=True) if found else ((),) * 4
-    ids, total = list(itertools.chain.from_iterable(parts)), math.fsum(scores)
-    # A word can change in one of the n - 1 best others only if it is among the n - 1 that lose least.
-    least = np.argsort(losses, kind="stable")[: n - 1].tolist() if found else []
-    loses = [i for i in least if losses[i] < math.inf]
-    ends = list(itertools.accumulate(map(len, parts))) if loses else []
-    starts = {i: ends[i] - len(parts[i]) for i in loses}
-    combined: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
-    for i in loses:
-        lost = [way[0] for way in ways[i]]
-        combined = heapq.nsmallest(
-            n, ((loss + lost[0] - s, (*changes, (i, k)) if k else changes) for loss, changes in combined for k, s in enumerate(lost))
-        )
-    others = [(total - loss, [(starts[i], len(ways[i][0][1]), ways[i][k][1]) for i, k in sorted(changes)]) for loss, changes in combined[1:]]
-    return ids, total, others
+def load_pieces(model: bytes) -> Pieces:
+    return Pieces(model)
+
+
+@functools.lru_cache(maxsize=2)
+def load_segmenter(model: bytes, n: int) -> Segmenter:
+    return Segmenter(load_pieces(model), n)
+
+
+def segment(texts: list[str], model: bytes, n: int) -> Iterator[tuple[np.ndarray, float, list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]]]:
+    """(ids, score, others) of each text: its best segmentation, and the next ``n - 1`` as (score, changes to it)."""
+    segmenter = load_segmenter(model, n)
+    split = [_WORD.findall(segmenter.pieces.model.normalize(text)) for text in texts]
+    segmenter.learn(set().union(*split))
+    return map(segmenter.segment, split)
 
 
 def expand(ids: list[int], changes: list[tuple[int, int, tuple[int, ...]]]) -> list[int]:
@@ -151,10 +277,9 @@ def segment_documents(docs: DataFrame, model: bytes, n: int = 3, id_col: str = "
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_slices(batches):
             rows = []
-            for doc, text in zip(ids, texts, strict=True):
-                best, score, others = segment(text or "", model, n)
+            for doc, (best, score, others) in zip(ids, segment([text or "" for text in texts], model, n), strict=True):
                 changed = [{"score": s, "changes": [dict(zip(("start", "length", "ids"), c, strict=True)) for c in cs]} for s, cs in others]
-                rows.append((doc, np.array(best, np.int32), score, changed))
+                rows.append((doc, best, score, changed))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _KIND, strict=True)], schema=_KIND)
 
     return docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(cut, SEGMENTED)
@@ -164,7 +289,7 @@ def decode_documents(segmented: DataFrame, model: bytes) -> DataFrame:
     """(doc_id, text) from doc_id and ids: the text as the vocabulary's normaliser left it."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = load_pieces(model)[0]
+        pieces = load_pieces(model)
         for batch in batches:
             texts = [pieces.model.decode(i) for i in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])

@@ -95,7 +95,7 @@ def test_packing_places_every_token_once(spark):
 @pytest.mark.parametrize("text", ["the cat", "  a  b", "hello", "日𝔘a", "x\ny", ""])
 def test_segmentations_equal_brute_force(text):
     model = piece_vocabulary()
-    pieces = segmentation.load_pieces(model)[0]
+    pieces = segmentation.load_pieces(model)
     plain = pieces.model.normalize(text)
 
     def ways(at: int) -> list:
@@ -112,7 +112,8 @@ def test_segmentations_equal_brute_force(text):
         return found
 
     want = sorted(ways(0), reverse=True)[:5]
-    ids, score, others = segmentation.segment(text, model, 5)
+    ids, score, others = next(segmentation.segment([text], model, 5))
+    ids = ids.tolist()
     got = [(score, ids), *((s, segmentation.expand(ids, c)) for s, c in others)]
     assert np.allclose([s for s, _ in got], [s for s, _ in want])
     assert len({tuple(i) for _, i in got}) == len(got)
