@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import bisect
 import functools
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -25,35 +26,56 @@ from pyspark.sql import functions as F
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PLACES = "length bigint, first bigint, last bigint, sequence bigint, per_sequence bigint, base bigint"
-_WORDS_KEPT = 400_000
+_WORDS_KEPT = 700_000
 
 
-@functools.lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
+class WordIds:
+    """The token ids of words, kept for words seen lately, since most of a text repeats them.
+
+    There are two tables of at most ``_WORDS_KEPT`` words.  When the newer one is
+    full it becomes the older one, and words found there move on to the new one.
+    """
 
-    return Tokenizer.from_str(definition), {}
+    def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.newer: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def learn(self, words: set[bytes]) -> None:
+        new = words.difference(self.newer)
+        if len(self.newer) + len(new) > _WORDS_KEPT:
+            self.newer, self.older, new = {}, self.newer, words
+        unknown = []
+        for word in new:
+            ids = self.older.get(word)
+            if ids is None:
+                unknown.append(word)
+            else:
+                self.newer[word] = ids
+        for i in range(0, len(unknown), 10_000):
+            part = unknown[i : i + 10_000]
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.newer.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded, strict=True))
+
+
+@functools.lru_cache(maxsize=2)
+def _word_ids(definition: str) -> WordIds:
+    return WordIds(definition)
 
 
 def token_ids(text: str, definition: str) -> bytes:
     """The text's token ids as little-endian unsigned 32-bit numbers.
 
     For tokenizers that drop white space and never join words across it, as
-    the ids of each word are then those it has in any text.  Words are kept in
-    a bounded table, since most of a text repeats words already seen.
+    the ids of each word are then those it has in any text.
     """
-    tokenizer, known = _tokenizer(definition)
+    table = _word_ids(definition)
     words = text.encode("utf-8", "replace").split()  # splits at ASCII white space only
-    new = list({w for w in words if w not in known})
-    if new:
-        if len(known) + len(new) > _WORDS_KEPT:
-            known.clear()
-            new = list(set(words))
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            encoded = tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded, strict=True))
-    return b"".join([known[w] for w in words])
+    table.learn(set(words))
+    return b"".join(map(table.newer.__getitem__, words))
 
 
 def cut_pieces(
