@@ -363,6 +363,20 @@ def status_feed_gaps(spark: SparkSession, source: str) -> DataFrame:
     return feed.status_feed_gaps(_events(spark, source))
 
 
+def order_status_history(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.plans import lifecycle
+
+    return lifecycle.order_status_history(_events(spark, source))
+
+
+def orders_under_way_daily(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.plans import lifecycle
+
+    return lifecycle.orders_under_way_daily(
+        _events(spark, source), read_table(spark, source, "shop_orders"), read_table(spark, source, "order_items")
+    )
+
+
 def order_fulfilment_times(spark: SparkSession, source: str) -> DataFrame:
     from orderlens.plans import feed
 
@@ -495,6 +509,14 @@ def segment_discount_response(spark: SparkSession, source: str) -> DataFrame:
     return sales.segment_discount_response(_t(spark, source))
 
 
+def revenue_change_drivers(spark: SparkSession, source: str) -> DataFrame:
+    return sales.revenue_change_drivers(_t(spark, source))
+
+
+def customer_master(spark: SparkSession, source: str) -> DataFrame:
+    return customers.customer_master(read_table(spark, source, "customers"))
+
+
 def basket_size_distribution(spark: SparkSession, source: str) -> DataFrame:
     return sales.basket_size_distribution(_t(spark, source))
 

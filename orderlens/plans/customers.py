@@ -451,3 +451,51 @@ def repeat_purchase_interval(t: ShopTables) -> DataFrame:
         .orderBy("_pos")
         .select("interval_band", "repeat_orders", rounded_ratio("_days", "repeat_orders").alias("avg_days"))
     )
+
+
+def customer_master(customers: DataFrame) -> DataFrame:
+    """One agreed record per customer id, from all its distinct rows.
+
+    Countries and segments that differ only in case or outer white space are
+    one value, written in its most frequent spelling.  Each column then takes
+    the value that most of the customer's rows hold; nulls count only where
+    there is nothing else, ties go to the first text or date in order.
+    ``records`` is the number of distinct rows of the id.
+
+    Values are counted per (customer, column, value), so a customer exported
+    very often is combined before the shuffle.
+    """
+    columns = ["customer_name", "country", "segment", "signup_date"]
+    spelled = F.col("column").isin("country", "segment")
+    trimmed = F.regexp_replace("value", r"^\s+|\s+\z", "")
+    counted = (
+        unique_customers(customers)
+        .select("customer_id", F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])).alias("v"))
+        .select("customer_id", "v.column", "v.value")
+        .withColumn("value", F.when(~spelled, F.col("value")).when(trimmed != "", trimmed))
+        .groupBy("customer_id", "column", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    key = F.lower("value")
+    spellings = (
+        counted.where(spelled & F.col("value").isNotNull())
+        .groupBy("column", "value")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("column", key.alias("key"))
+        .agg(F.min(F.struct(-F.col("n"), "value"))["value"].alias("spelling"))
+    )
+    agreed = (
+        counted.withColumn("key", F.when(spelled, key))
+        .join(spellings, ["column", "key"], "left")
+        .groupBy("customer_id", "column", F.coalesce("spelling", "value").alias("value"))
+        .agg(F.sum("n").alias("n"))
+    )
+
+    def most_frequent(column: str) -> F.Column:
+        of_column = (F.col("column") == column) & F.col("value").isNotNull()
+        return F.min(F.when(of_column, F.struct(-F.col("n"), "value")))["value"]
+
+    return agreed.groupBy("customer_id").agg(
+        *[most_frequent(c).cast(customers.schema[c].dataType).alias(c) for c in columns],
+        F.sum(F.when(F.col("column") == columns[0], F.col("n"))).alias("records"),
+    )

@@ -491,3 +491,51 @@ def monthly_status_mix(orders: DataFrame) -> DataFrame:
         F.col("orders").cast("bigint"),
         percent_of(F.col("orders"), month_total).alias("share_pct"),
     ).orderBy(F.col("month").asc_nulls_first(), F.col("status").asc_nulls_first())
+
+
+def revenue_change_drivers(t: ShopTables) -> DataFrame:
+    """Why delivered revenue changed from one calendar month to the next, per category.
+
+    Each product's month is compared with the month before.  Sold in both:
+    ``volume_effect`` is the change in units at the earlier price, and
+    ``price_effect`` the rest.  ``new_products`` and ``dropped_products`` are
+    the revenue of products sold in only one of the two.  The four effects add
+    up to revenue - previous_revenue.
+
+    A product's sales also stand as "before" in the month after, so both months
+    meet in one aggregate per (product, month) and no join is needed.
+    """
+    sold = (
+        order_lines(t)
+        .where(F.col("order_date").isNotNull() & (F.col("quantity") > 0) & F.col("unit_price").isNotNull())
+        .groupBy("product_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.sum("quantity").alias("units"), F.sum(line_revenue()).cast("decimal(38,2)").alias("revenue"))
+        .join(unique_products(t.products).select("product_id", "category"), "product_id")
+    )
+    span = sold.agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
+    at = [F.struct(month.alias("month"), F.lit(now).alias("now")) for month, now in ((F.col("month"), True), (F.add_months("month", 1), False))]
+    compared = (
+        sold.select("product_id", "category", "units", "revenue", F.explode(F.array(*at)).alias("at"))
+        .groupBy("product_id", "category", F.col("at.month").alias("month"))
+        .agg(
+            *[F.sum(F.when(F.col("at.now"), F.col(c))).alias(c) for c in ("units", "revenue")],
+            *[F.sum(F.when(~F.col("at.now"), F.col(c))).alias(f"previous_{c}") for c in ("units", "revenue")],
+        )
+    )
+    in_both = F.col("units").isNotNull() & F.col("previous_units").isNotNull()
+    more_units = F.col("previous_revenue") * (F.col("units") - F.col("previous_units"))
+    effects = {
+        "revenue": F.col("revenue"),
+        "previous_revenue": F.col("previous_revenue"),
+        "volume_effect": F.col("volume"),
+        "price_effect": F.when(in_both, F.col("revenue") - F.col("previous_revenue") - F.col("volume")),
+        "new_products": F.when(F.col("previous_units").isNull(), F.col("revenue")),
+        "dropped_products": F.when(F.col("units").isNull(), -F.col("previous_revenue")),
+    }
+    return (
+        with_single_row(compared, span)
+        .where((F.col("month") > F.col("_first")) & (F.col("month") <= F.col("_last")))
+        .withColumn("volume", rounded_ratio(more_units, "previous_units", num_scale=2))
+        .groupBy(month_key("month").alias("month"), "category")
+        .agg(*[as_money(F.coalesce(F.sum(effect), F.lit(0))).alias(name) for name, effect in effects.items()])
+    )
