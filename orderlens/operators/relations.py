@@ -170,6 +170,17 @@ def with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
 
 
+def splittable(side: DataFrame) -> DataFrame:
+    """The rows with an exchange of their own before the join that follows.
+
+    Adaptive execution splits a join partition that holds a hot key only where
+    both sides come straight from an exchange; a side that was aggregated on
+    the join key otherwise keeps its partitioning and prevents that.  Meant for
+    the smaller side.
+    """
+    return side.hint("rebalance")
+
+
 def customer_lines(t: ShopTables, status: str | None = DELIVERED) -> DataFrame:
     """Order lines with their customer's attributes, one row per matching distinct
     customer row (an id exported twice matches twice), for ad hoc analysis.
@@ -178,7 +189,7 @@ def customer_lines(t: ShopTables, status: str | None = DELIVERED) -> DataFrame:
     this line-grain join is for questions that need both at once.
     """
     customers = unique_customers(t.customers).select("customer_id", "customer_name", "country", "segment", "signup_date")
-    return order_lines(t, status).join(customers, "customer_id")
+    return order_lines(t, status).join(splittable(customers), "customer_id")
 
 
 def sales_totals(lines: DataFrame, *by) -> DataFrame:

@@ -14,6 +14,7 @@ from orderlens.functions.columns import line_profit, line_revenue
 from orderlens.model import KNOWN_STATUSES, ShopTables
 from orderlens.operators.relations import (
     order_lines,
+    splittable,
     unique_customers,
     unique_lines,
     unique_orders,
@@ -63,7 +64,7 @@ def order_lines_enriched(t: ShopTables) -> DataFrame:
     # Customer attributes are attached at order grain (fewer rows through the
     # join that holds the hot guest account); the orders are then partitioned
     # by order_id again to meet their lines.
-    orders = unique_orders(t.orders).join(customers, "customer_id", "left")
+    orders = unique_orders(t.orders).join(splittable(customers), "customer_id", "left")
     return (
         unique_lines(t.order_items)
         .join(orders, "order_id")
@@ -139,7 +140,7 @@ def orders_before_signup(t: ShopTables) -> DataFrame:
     )
     orders = unique_orders(t.orders).where(F.col("order_date").isNotNull())
     return (
-        orders.join(signups, "customer_id")
+        orders.join(splittable(signups), "customer_id")
         .where(F.col("signup_date") > F.col("order_date"))
         .select(
             "order_id",
