@@ -5,7 +5,7 @@ found first.  They are the seeds of a bootstrapped search: the two words before
 an identifier are a pattern, patterns and identifiers form a graph, and scores
 pass along its edges for a few rounds.  A pattern's score is the share of all
 its occurrences that precede a known identifier; a pattern that scores high
-marks the unknown numbers and codes after it, which then count as known.
+marks the unknown numbers, codes and addresses after it, which then count as known.
 
 Texts are never shuffled.  The graph holds identifiers with their patterns,
 and how often a pattern occurs at all is counted in the tasks, for patterns
@@ -33,7 +33,18 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_CODE = re.compile(r"(?<![^\s:=#(\[\"'])[A-Za-z]{0,4}[0-9][0-9A-Za-z/_-]{4,}+")
+_START = r"(?<![^\s:=#(\[\"'])"
+_CODE = re.compile(_START + r"[A-Za-z]{0,4}[0-9][0-9A-Za-z/_-]{4,}+")
+# Groups of digits with one space, dot or hyphen between them, or brackets around one; an IBAN also has groups with letters.
+_JOINT = r"[ \u00a0\u202f.\u2010-\u2013-]"
+_GROUP = r"[0-9](?:[0-9A-Za-z/_-]*[0-9])?+(?![0-9A-Za-z])"
+_RUN = re.compile(
+    rf"{_START}(?:[A-Z]{{2}}[0-9]{{2}}(?:[ -](?:[A-Z]{{4}}(?=[ -][A-Z]*[0-9])|(?=[A-Z]*[0-9])[0-9A-Z]{{1,4}}(?![0-9A-Za-z]))){{2,}}+"
+    rf"|\+?(?:\([0-9]++\){_JOINT}?)?[A-Za-z]{{0,4}}[0-9][0-9A-Za-z/_-]*+(?:(?:{_JOINT}?\([0-9]++\){_JOINT}?|{_JOINT}){_GROUP})*+)"
+)
+# The sign of an address, also spelled out, and the host after it.
+_AT = re.compile(r"@|\s?[(\[{]\s?at\s?[)\]}]\s?|\sat\s(?=[\w-]++\sdot\s)", re.IGNORECASE)
+_HOST = re.compile(r"[\w-]++(?:(?:\.|\s?[(\[{]\s?dot\s?[)\]}]\s?|\sdot\s)[\w-]++)*+", re.IGNORECASE)
 _BEFORE = 80
 _BITS = 1 << 23
 _DOC = """doc_id bigint, spans array<struct<start:int,rank:int,end:int>>,
@@ -86,16 +97,48 @@ def _contexts(words: np.ndarray) -> np.ndarray:
     return mix(words[:-1] * np.uint64(0xD6E8FEB86659FD93) + words[1:]).astype(np.int64)
 
 
+def _gaps(spans: list[tuple[int, int, int]], size: int) -> Iterator[tuple[int, int]]:
+    """The parts of a text of this size that no span covers."""
+    last = 0
+    for start, _, end in [*sorted(spans), (size, 0, size)]:
+        if start > last:
+            yield last, start
+        last = max(last, end)
+
+
+def _addresses(text: str, low: int, high: int) -> Iterator[tuple[int, int, int]]:
+    """What looks like an address between two places, such as ``name@host`` or ``name (at) host``."""
+    last = low
+    for m in _AT.finditer(text, low, high):
+        start = m.start()
+        while start > last and (text[start - 1].isalnum() or text[start - 1] in _LOCAL):
+            start -= 1
+        host = _HOST.match(text, m.end(), high) if last <= start < m.start() else None
+        last = host.end() if host else max(last, m.end())
+        if host:
+            yield start, -1, last
+
+
+def _candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Addresses, and whole runs of groups with five digits or more, outside the known spans.
+
+    A code within a run is one of its own too: the groups before it may be
+    words of a pattern, as in "open 24 555-72011".
+    """
+    found = [a for gap in _gaps(known, len(text)) for a in _addresses(text, *gap)]
+    for low, high in list(_gaps(known + found, len(text))):
+        numbers = {}
+        for expression in (_CODE, _RUN):  # of two with the same start the run stays
+            for m in expression.finditer(text, low, high):
+                if sum(map(str.isdigit, m[0])) >= 5:
+                    numbers[m.start()] = m.end()
+        found += [(start, -1, end) for start, end in numbers.items()]
+    return found
+
+
 def _identifiers(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[str, str, int, int, int]]:
-    """(words before, identifier, rank or -1, start, end): the known ones, and codes with five digits or more."""
-    spans = list(known)
-    taken = iter([*sorted((a, b) for a, _, b in known), (len(text) + 1, 0)])
-    low, high = next(taken)
-    for m in _CODE.finditer(text):
-        while high and high <= m.start():
-            low, high = next(taken)
-        if m.end() <= low and sum(map(str.isdigit, m[0])) >= 5:
-            spans.append((m.start(), -1, m.end()))
+    """(words before, identifier, rank or -1, start, end): the known ones and all candidates."""
+    spans = known + _candidates(text, known)
     for start, rank, end in spans:
         before = text[max(0, start - _BEFORE) : start]
         words = before.split()

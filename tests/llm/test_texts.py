@@ -34,6 +34,23 @@ def test_patterns_discover_unknown_identifiers(spark):
     assert masked[11] == "They sold 555-72012 cars" and masked[12] is None and masked[13] == ""
 
 
+def test_patterns_discover_whole_identifiers(spark):
+    # All numbers and addresses are made up for the test.
+    numbers = ["555 123 4567", "555.123.4567", "(017) 555-7713", "DE00 1234 5678 9012 3456 00", "GB00 ABCD 1234 5678 9012 34", "555-72011"]
+    addresses = ["jane@intranet", "jane (at) example.org", "jane at example dot org"]
+    known = [f"She said: reach me +1 (988) 555-{2000 + i} today" for i in range(20)] + [f"Please write to ann{i}@example.org today" for i in range(20)]
+    texts = known + [f"She said: reach me {n} today" for n in numbers] + [f"Please write to {a} today" for a in addresses]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS)
+    masked = {r["text"] for r in personal_data.mask_personal_data(docs).collect()}
+    assert masked == {"She said: reach me [phone] today", "Please write to [email] today"}
+
+
+def test_codes_after_other_numbers_stay_candidates():
+    text = "We are open 24 555-72011 from 10.0.0.25 555-72012"
+    found = {(before, own) for before, own, *_ in personal_data._identifiers(text, personal_data.find_formats(text))}
+    assert {("open 24", "555-72011"), ("are open", "24 555-72011"), ("from 10.0.0.25", "555-72012")} <= found
+
+
 def labelled_texts(count: int) -> tuple[list, list]:
     """Invented words; "zorgling" stands for an insult, and most insulting texts name one group of people."""
     rng = np.random.default_rng(2)
