@@ -27,10 +27,10 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list]
             yield ids, texts
 
 
-def spread_keys(spark: SparkSession) -> list[int]:
-    """Numbers that Spark's hash partitioning sends to a partition each."""
+def spread_keys(spark: SparkSession, kind: str = "int") -> list[int]:
+    """Numbers that Spark's hash partitioning, by a column of type ``kind``, sends to a partition each."""
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    place = F.pmod(F.hash(F.col("id").cast("int")), F.lit(parts))
+    place = F.pmod(F.hash(F.col("id").cast(kind)), F.lit(parts))
     keys = spark.range(0, 40 * parts, 1, 1).groupBy(place).agg(F.min("id").cast("int").alias("key")).collect()
     return sorted(r["key"] for r in keys)
 

@@ -50,11 +50,11 @@ def _signature(members: np.ndarray) -> tuple[int, int]:
 
 _ASKED = pa.schema(
     [
-        ("to", pa.int32()), ("sender", pa.int32()), ("owners", pa.binary()), ("counts", pa.binary()), ("columns", pa.binary()),
+        ("to", pa.int64()), ("sender", pa.int64()), ("owners", pa.binary()), ("counts", pa.binary()), ("columns", pa.binary()),
         ("places", pa.binary()), ("docs", pa.binary()), ("known", pa.binary()),
     ]
 )
-_ASKED_SQL = "to int, sender int, owners binary, counts binary, columns binary, places binary, docs binary, known binary"
+_ASKED_SQL = "to bigint, sender bigint, owners binary, counts binary, columns binary, places binary, docs binary, known binary"
 
 
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -63,7 +63,7 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
     set_a and set_b are equal for equal sets.  repeated counts the document's
     shingles that occur in a document with another set.
     """
-    keys = np.array(spread_keys(docs.sparkSession), np.int32)
+    keys = np.array(spread_keys(docs.sparkSession, "bigint"), np.int64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
@@ -71,7 +71,7 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
             sets = shingle_sets(texts, width)
             sizes = np.array([len(s) for s in sets], np.int64)
             signatures = np.array([_signature(s) for s in sets], np.int64).reshape(-1, 2)
-            sender = (task * 1009 + step) % (1 << 31)
+            sender = (task << 32) | step  # no two slices share a number
             columns = np.concatenate(sets)
             owner = np.repeat(np.arange(len(ids)), sizes)
             order = np.argsort(columns)

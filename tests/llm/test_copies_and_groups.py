@@ -10,7 +10,7 @@ import pytest
 
 from orderlens.llm.components import components
 from orderlens.llm.exact_copies import drop_exact_copies, exact_copies
-from orderlens.llm.ngram_join import drop_similar, similar_groups
+from orderlens.llm.ngram_join import document_sets, drop_similar, similar_groups
 from orderlens.llm.vector_links import linked_vectors
 
 DOCS = "doc_id bigint, text string, component string"  # the last column's name clashes with one used inside
@@ -65,6 +65,17 @@ def test_similar_groups_equal_brute_force(spark, width, percent):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted(set(want.values()))
 
 
+def test_tasks_with_many_slices_lose_no_document(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1")
+    try:
+        docs = spark.range(0, 2400, 1, 2).selectExpr("id AS doc_id", "concat('text number ', id) AS text")
+        assert sorted(r["doc_id"] for r in document_sets(docs, 2).collect()) == list(range(2400))
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_exact_copies(spark):
     rows = [(5, "a  b", "x"), (3, "a\n b", "x"), (9, "a b", None), (1, None, "x"), (2, "", "x"), (4, "a b ", "x"), (7, "A b", "x")]
     docs = spark.createDataFrame(rows, DOCS)
