@@ -72,6 +72,7 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     for other messages, and else linked, unanswered (a call without a result),
     orphan (a result without a call) or repeated (a call id used again, or a
     further result; the first turn counts).  Null ids link with nothing.
+    Arguments that are no JSON stand in the message as a string.
     """
     columns = ["conv_id", "turn", "role", "text", "call_id", "name", "arguments", "needs"]
     rows = messages.select(*columns).distinct()
@@ -106,7 +107,8 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
         F.col("turn").alias("own_turn"),
     )
     # Fields stand in the order of their names, nulls are left out, and a variant's keys are sorted already.
-    message = F.to_json(F.struct(value.alias("arguments"), "call_id", F.col("text").alias("content"), "name", "role"))
+    rest = ["call_id", F.col("text").alias("content"), "name", "role"]
+    message = F.when(value.isNull(), F.to_json(F.struct("arguments", *rest))).otherwise(F.to_json(F.struct(value.alias("arguments"), *rest)))
     errors = F.when(F.col("part") == 0, argument_errors(F.col("name"), value, tools))
     return plain.unionByName(joined.select(*plain.columns)).select(
         "conv_id", place.alias("place"), "role", "call_id", state.alias("state"), errors.alias("errors"), message.alias("message")

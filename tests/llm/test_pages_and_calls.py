@@ -60,4 +60,5 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert errors["a"] == [] and sorted(errors["b"]) == ["n is no integer", "q is missing", "z is unknown"]
     assert errors["d"] == ["arguments are no JSON object"] and errors["e"] == ["unknown tool"]
     assert got[1]["message"] == '{"arguments":{"n":2,"q":"x"},"call_id":"a","name":"find","role":"assistant"}'
+    assert got[5]["message"] == '{"arguments":"{","call_id":"d","name":"other","role":"assistant"}'
     assert json.loads(got[2]["message"]) == {"call_id": "a", "content": "found", "role": "tool"}
