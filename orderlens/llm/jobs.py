@@ -91,5 +91,5 @@ def piece_vocabulary() -> bytes:
 
 
 def segmented_documents(spark: SparkSession, source: str) -> DataFrame:
-    """The three best segmentations of every document."""
+    """The three best segmentations of every document, and a digest of the text that the best one decodes to."""
     return segmentation.segment_documents(_table(spark, source, "documents"), piece_vocabulary(), n=3)

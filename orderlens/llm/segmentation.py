@@ -15,6 +15,7 @@ returned as changes to the best segmentation; ``expand`` gives their full ids.
 from __future__ import annotations
 
 import functools
+import hashlib
 import heapq
 import math
 import re
@@ -31,12 +32,13 @@ _WORDS_KEPT = 500_000
 _LONG_WORD = 60  # characters; longer words are rare and searched one by one
 # A run of spaces with what follows up to the next space; the vocabulary writes a space as U+2581.
 _WORD = re.compile("▁+[^▁]*|[^▁]+")
-SEGMENTED = "doc_id bigint, ids array<int>, score double, others array<struct<score:double,changes:array<struct<start:int,length:int,ids:array<int>>>>>"
+SEGMENTED = "doc_id bigint, ids array<int>, score double, others array<struct<score:double,changes:array<struct<start:int,length:int,ids:array<int>>>>>, text_sha256 string"
 _CHANGE = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _KIND = pa.schema(
     [
         ("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("score", pa.float64()),
         ("others", pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(_CHANGE))]))),
+        ("text_sha256", pa.string()),
     ]
 )
 
@@ -268,18 +270,21 @@ def expand(ids: list[int], changes: list[tuple[int, int, tuple[int, ...]]]) -> l
 
 
 def segment_documents(docs: DataFrame, model: bytes, n: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The ``n`` best segmentations of every whole text: doc_id, ids, score and others (``SEGMENTED``).
+    """The ``n`` best segmentations of every whole text: doc_id, ids, score, others and text_sha256 (``SEGMENTED``).
 
     Null and empty texts have no ids, a score of 0 and no others.  There are
     fewer than ``n - 1`` others where a text has no more segmentations.
+    text_sha256 is the digest of the text that the ids decode to.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decode = load_pieces(model).model.decode
         for ids, texts in text_slices(batches):
             rows = []
             for doc, (best, score, others) in zip(ids, segment([text or "" for text in texts], model, n), strict=True):
                 changed = [{"score": s, "changes": [dict(zip(("start", "length", "ids"), c, strict=True)) for c in cs]} for s, cs in others]
-                rows.append((doc, best, score, changed))
+                text = decode(best.tolist()) if len(best) else ""
+                rows.append((doc, best, score, changed, hashlib.sha256(text.encode("utf-8", "replace")).hexdigest()))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _KIND, strict=True)], schema=_KIND)
 
     return docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(cut, SEGMENTED)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import os
 
@@ -143,6 +144,7 @@ def test_segmented_documents_decode_to_their_text(spark):
     model = piece_vocabulary()
     found = segmentation.segment_documents(docs, model).checkpoint()
     assert {r["doc_id"]: r["text"] for r in segmentation.decode_documents(found, model).collect()} == {i: t or "" for i, t in enumerate(texts)}
+    assert {r["doc_id"]: r["text_sha256"] for r in found.collect()} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}
 
 
 def test_plans_never_overfill_a_sequence():
