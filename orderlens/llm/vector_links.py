@@ -131,16 +131,34 @@ class Graph:
         return self._beam(self.layers[-1], queries, at, min(width, len(self.vectors)))
 
 
+_AUDITED_LINKS = 100  # so many true links measure a search's recall
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     wide = vectors.astype(np.float64)
     wide /= np.abs(wide).max(axis=1, keepdims=True)  # keeps the squares of very small or large numbers in range
     return wide / np.sqrt((wide * wide).sum(axis=1, keepdims=True))
 
 
-def find_links(graph: Graph, exact: np.ndarray, queries: np.ndarray, least: float, width: int, audit: int, recall: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, node) for the pairs with cosine ``least`` or more; ``exact`` holds the nodes' unit vectors in double precision."""
-    picked = np.random.default_rng(len(queries)).permutation(len(queries))[:audit]
-    true = queries[picked] @ exact.T >= least
+def find_links(
+    graph: Graph, exact: np.ndarray, queries: np.ndarray, least: float, width: int, audit: int, recall: float, same: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """(query, node) for the pairs with cosine ``least`` or more; ``exact`` holds the nodes' unit vectors in double precision.
+
+    The search's recall is measured on ``audit`` queries, and on more where these
+    have few links.  ``same`` tells that the queries are the nodes; a vector's
+    link with itself then measures nothing.
+    """
+    order, true = np.random.default_rng(len(queries)).permutation(len(queries)), np.zeros((2, 0), np.int64)
+    for at in range(0, len(order), audit):
+        picked = order[at : at + audit]
+        row, node = np.nonzero(queries[picked] @ exact.T >= least)
+        pairs = np.stack([picked[row], node])
+        true = np.hstack([true, pairs[:, pairs[0] != pairs[1]] if same else pairs])
+        if true.shape[1] >= _AUDITED_LINKS:
+            break
+    else:
+        return true[0], true[1]  # all queries were compared, so these are all links
     while True:
         left, wide, found = np.arange(len(queries)), width, []
         while len(left):
@@ -152,8 +170,8 @@ def find_links(graph: Graph, exact: np.ndarray, queries: np.ndarray, least: floa
         query, node = (np.concatenate(x) for x in zip(*found, strict=True))
         cosine = np.concatenate([(queries[query[i : i + 100_000]] * exact[node[i : i + 100_000]]).sum(axis=1) for i in range(0, len(query), 100_000)] or [np.zeros(0)])
         query, node = query[cosine >= least], node[cosine >= least]
-        met = np.isin(picked[np.nonzero(true)[0]] * len(exact) + np.nonzero(true)[1], query * len(exact) + node)
-        if met.mean() >= recall if len(met) else True:
+        met = np.isin(true[0] * len(exact) + true[1], query * len(exact) + node)
+        if met.mean() >= recall:
             return query, node
         if width >= len(exact):  # the graph has parts that no search reaches
             pairs = [np.nonzero(queries[i : i + 1000] @ exact.T >= least) for i in range(0, len(queries), 1000)]
@@ -229,7 +247,7 @@ def linked_vectors(
                 own, other = (np.load(io.BytesIO(x.as_py())) for x in (asked, packed))
                 exact, ids, copies = _unit(other["vectors"]), other["ids"], other["copies"]
                 layers = [other[k] for k in sorted((k for k in other.files if k.startswith("layer")), key=lambda k: int(k[6:]))]
-                query, node = find_links(Graph(exact.astype(np.float32), layers), exact, _unit(own["vectors"]), least, width, audit, recall)
+                query, node = find_links(Graph(exact.astype(np.float32), layers), exact, _unit(own["vectors"]), least, width, audit, recall, np.array_equal(own["ids"], ids))
                 different = own["ids"][query] != ids[node]
                 query, node = query[different], node[different]
                 links = np.bincount(query, copies[node], minlength=len(own["ids"])).astype(np.int64)

@@ -11,7 +11,7 @@ import pytest
 from orderlens.llm.components import components
 from orderlens.llm.exact_copies import drop_exact_copies, exact_copies
 from orderlens.llm.ngram_join import document_sets, drop_similar, similar_groups
-from orderlens.llm.vector_links import linked_vectors
+from orderlens.llm.vector_links import find_links, linked_vectors
 
 DOCS = "doc_id bigint, text string, component string"  # the last column's name clashes with one used inside
 
@@ -114,3 +114,17 @@ def test_linked_vectors_find_the_true_links(spark):
     assert (found <= want).all()
     assert found.sum() >= 0.98 * want.sum()
     assert all(got[5000 + i]["n_links"] == 0 and got[5000 + i]["kept"] for i in range(len(odd)))
+
+
+def test_rare_links_are_found_where_the_search_misses_them():
+    class Blind:
+        def search(self, queries, width):
+            return np.zeros((len(queries), 1), np.int64), np.full((len(queries), 1), -2, np.float32)
+
+    vectors = np.random.default_rng(3).normal(size=(2000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    queries = np.vstack([-vectors[:1], np.roll(vectors, 1, axis=1)])
+    last = np.random.default_rng(len(queries)).permutation(len(queries))[-1]  # compared after all others
+    queries[last] = vectors[7]
+    query, node = find_links(Blind(), vectors, queries, 0.9, 32, 400, 0.98)
+    assert (query.tolist(), node.tolist()) == ([last], [7])
