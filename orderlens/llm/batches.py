@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 _TEXT_BYTES = 8 << 20
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
-    """The ids and texts of (id, text) batches, a few megabytes of text at a time."""
+def text_slices(batches: Iterable[pa.RecordBatch], most: int = _TEXT_BYTES) -> Iterator[tuple[list, list]]:
+    """The ids and texts of (id, text) batches, about ``most`` characters of text at a time."""
     for batch in batches:
         ids, texts, size = [], [], 0
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -20,7 +20,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list]
             ids.append(key)
             texts.append(text)
             size += len(text or "")
-            if size > _TEXT_BYTES:
+            if size > most:
                 yield ids, texts
                 ids, texts, size = [], [], 0
         if ids:
