@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import archives, exact_copies, ngram_join, packing, personal_data, segmentation, toxicity, url_filter, vector_links
+from orderlens.llm import archives, exact_copies, ngram_join, packing, personal_data, repeated_strings, segmentation, toxicity, url_filter, vector_links
 from orderlens.session import checkpoint_root
 
 
@@ -93,3 +93,16 @@ def piece_vocabulary() -> bytes:
 def segmented_documents(spark: SparkSession, source: str) -> DataFrame:
     """The three best segmentations of every document, and a digest of the text that the best one decodes to."""
     return segmentation.segment_documents(_table(spark, source, "documents"), piece_vocabulary(), n=3)
+
+
+def documents_without_repeats(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's bytes that an earlier string of 100 bytes covers, and a digest of the others."""
+    found = repeated_strings.cut_repeated_strings(_table(spark, source, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, r: total + r["end"] - r["start"])
+    return found.select(
+        "doc_id",
+        F.col("bytes").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

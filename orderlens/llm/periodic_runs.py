@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import text_slices
+from orderlens.llm.suffix_sort import double_ranks, shared_length
 
 LEAST_WORDS, LEAST_PERIODS = 24, 3
 _FIRST = 3  # blocks have 2**3 words at least: with a shift of up to 8 words one fits into any 24
@@ -78,50 +79,6 @@ class RangeSuccessor:
         return result
 
 
-def _sort_suffixes(words: np.ndarray, levels: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """(ranks, suffix array): ``ranks[k][i]`` is where the range of the 2**k words from i on begins in the array.
-
-    The last word must occur once.
-    """
-    places = np.argsort(words, kind="stable")
-    new = np.flatnonzero(np.diff(words[places], prepend=-1))
-    rank = np.empty(len(words), np.int32)
-    rank[places] = np.repeat(new, np.diff(new, append=len(words)))
-    ranks = [rank]
-    for k in range(levels):
-        open_ = np.flatnonzero(np.bincount(rank, minlength=len(words))[rank] > 1)
-        if len(open_):
-            later = rank[np.minimum(open_ + (1 << k), len(words) - 1)]
-            key = rank[open_].astype(np.int64) * len(words) + later
-            order = np.argsort(key, kind="stable")
-            open_, key = open_[order], key[order]
-            old = rank[open_]
-            at = np.arange(len(open_))
-            begins = np.diff(old, prepend=-1) != 0
-            slot = old + at - np.maximum.accumulate(np.where(begins, at, 0))
-            places[slot] = open_
-            rank = rank.copy()
-            rank[open_] = np.maximum.accumulate(np.where(np.diff(key, prepend=-1) != 0, slot, 0))
-        ranks.append(rank)
-    return ranks, places
-
-
-def _common(ranks: list[np.ndarray], a: np.ndarray, b: np.ndarray, back: bool = False) -> np.ndarray:
-    """How many words are equal from ``a`` and ``b`` on, or before them."""
-    total = np.zeros(len(a), np.int64)
-    for k in reversed(range(len(ranks))):
-        step, going = 1 << k, np.arange(len(a))
-        while len(going):
-            x, y = (a[going] - total[going] - step, b[going] - total[going] - step) if back else (a[going] + total[going], b[going] + total[going])
-            inside = (np.minimum(x, y) >= 0) & (np.maximum(x, y) < len(ranks[0]))
-            going, x, y = going[inside], x[inside], y[inside]
-            going = going[ranks[k][x] == ranks[k][y]]
-            total[going] += step
-            if k < len(ranks) - 1:
-                break  # twice this step would have been equal one level higher
-    return total
-
-
 def find_runs(words: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, length, period) of all runs, by start and period.
 
@@ -132,7 +89,7 @@ def find_runs(words: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray,
     if longest < LEAST_WORDS:
         return nothing
     levels = max(_FIRST, (longest // LEAST_PERIODS).bit_length() - 1)
-    ranks, places = _sort_suffixes(words, levels)
+    ranks, places = double_ranks(words, levels)
     # Blocks that occur once are left out of the tree; the ranges of the others stay whole.
     often = np.bincount(ranks[_FIRST], minlength=len(words))[ranks[_FIRST]] > 1
     if not often.any():
@@ -163,16 +120,16 @@ def find_runs(words: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray,
         starts += [block, block[more]]
         periods += [one - block, (two - block)[more]]
         block, one, step = block[more], one[more], (two - one)[more]
-        ahead = _common(ranks, one, one + step) - _common(ranks, block, block + step)
-        behind = _common(ranks, block, block + step, back=True) - _common(ranks, one, one + step, back=True)
+        ahead = shared_length(ranks, one, one + step) - shared_length(ranks, block, block + step)
+        behind = shared_length(ranks, block, block + step, back=True) - shared_length(ranks, one, one + step, back=True)
         starts += [block, block]
         periods += [one - block + ahead, one - block + behind]
     start, period = np.concatenate(starts), np.concatenate(periods)
     start, period = start[period > 0], period[period > 0]
     inside = start + period < len(words)
     start, period = start[inside], period[inside]
-    end = start + period + _common(ranks, start, start + period)
-    start = start - _common(ranks, start, start + period, back=True)
+    end = start + period + shared_length(ranks, start, start + period)
+    start = start - shared_length(ranks, start, start + period, back=True)
     long = end - start >= np.maximum(LEAST_WORDS, LEAST_PERIODS * period)
     start, end, period = start[long], end[long], period[long]
     # Of several periods of one stretch the smallest counts.
