@@ -1,6 +1,6 @@
 """Cuts out of documents every string of 100 bytes that also occurs earlier, in the same document or another.
 
-Every place where such a string could begin has an anchor: of the 16-byte pieces
+Every place where such a string could begin has an anchor: of the 24-byte pieces
 of the string, the first one with the smallest hash.  Equal strings have equal
 anchors, so texts are cut into overlapping passages of one anchor each, and
 
@@ -39,7 +39,7 @@ from orderlens.llm.shingles import mix
 from orderlens.llm.suffix_sort import sort_suffixes
 
 LEAST = 100
-_ANCHOR = 16
+_ANCHOR = 24
 _PART = 1 << 18  # bytes hashed at once
 _BASE = 0x9E3779B97F4A7C15
 _LETTER = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -234,7 +234,7 @@ def _same_document(a: DataFrame, b: DataFrame) -> Column:
     return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["version"] == b["version"])
 
 
-def cut_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", task_bytes: int = 8 << 20) -> DataFrame:
+def cut_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", task_bytes: int = 3 << 20) -> DataFrame:
     """One row per document: doc_id, bytes (of the text), removed and kept.
 
     ``removed`` is an array of (start, end) in bytes of the UTF-8 text, without

@@ -45,7 +45,7 @@ def _joined(parts: list[Tuples]) -> Tuples:
     return Tuples(*(np.concatenate(a) for a in zip(_NOTHING, *parts, strict=True)))
 
 
-_NOTHING = Tuples(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8))
+_NOTHING = Tuples(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint8))
 
 
 def _on_disk(values: np.ndarray) -> np.ndarray:
@@ -202,18 +202,20 @@ def _sweep(
     ``known`` tells that the seeds are in their final order.
     """
 
+    number_type = np.int32 if max(len(text), 2 * top + 2) < 1 << 31 else np.int64
+
     def rank(place: np.ndarray) -> np.ndarray:
-        return top - text[place].astype(np.int64) if falling else text[place].astype(np.int64)
+        return top - text[place].astype(number_type) if falling else text[place].astype(number_type)
 
     queue = SpillingQueue(2 * top + 1, len(text), memory)
     for place, common in seeds:
-        queue.put(Tuples(2 * rank(place) + 1, place.astype(np.int64), common))
+        queue.put(Tuples(2 * rank(place) + 1, place.astype(number_type), common))
     since = np.full(top + 1, _EQUAL, np.uint8)  # smallest common prefix since a bucket last got a suffix
     if not falling:  # the last suffix is larger than the empty one, which comes first and shares nothing
-        end = np.array([len(text) - 1])
+        end = np.array([len(text) - 1], number_type)
         queue.put(Tuples(2 * rank(end), end, np.zeros(1, np.uint8)))
         since[rank(end)] = 0
-    last_key, last_place = np.array([-2]), np.array([0])
+    last_key, last_place = np.array([-2], number_type), np.array([0], number_type)
     for number in range(queue.ranges):
         rest, moved = queue.take(number), True
         while len(rest.key):
@@ -226,7 +228,7 @@ def _sweep(
             own = now.key >> 1
             even = now.key & 1 == 0
             induces = (before >= 0) & ((letter > own) | ((letter == own) & even))
-            target = np.where(induces, 2 * letter, 2 * top + 2)
+            target = np.where(induces, 2 * letter, number_type(2 * top + 2))
             size = int(np.count_nonzero(np.minimum.accumulate(target) >= now.key))
             now, rest = now.pick(slice(size)), rest.pick(slice(size, None))
             even, induces, letter, before = even[:size], induces[:size], letter[:size], before[:size]
@@ -250,7 +252,11 @@ def _sweep(
             shared = np.empty(len(source), np.uint8)
             shared[starts] = np.minimum(since[letter[starts]], np.minimum.accumulate(common)[source[starts]])
             again = np.flatnonzero(~starts)
-            shared[again] = range_min(common, source[again - 1] + 1, source[again])
+            if known:
+                shared[again] = range_min(common, source[again - 1] + 1, source[again])
+            else:  # so far it only matters whether the stretches are equal
+                breaks = np.cumsum(common != _EQUAL, dtype=np.int32)
+                shared[again] = np.where(breaks[source[again]] == breaks[source[again - 1]], _EQUAL, 0)
             after = np.append(np.minimum.accumulate(common[::-1])[::-1], np.uint8(_EQUAL))
             np.minimum(since, after[0], out=since)
             since[letter[ends]] = after[source[ends] + 1]
