@@ -141,49 +141,61 @@ class Pieces:
         return tuple(self.bytes[b] for b in character.encode("utf-8", "replace"))
 
     def word(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations of a word, best first."""
+        """The ``n`` best segmentations of a word, best first.
+
+        A path in the queue is a piece and the rest of the path, and its cost is
+        that of the best segmentation with this ending.  So of all paths met only
+        the ``n`` cheapest can matter, and memory grows with the word alone.
+        """
         size, get, beginnings = len(word), self.ids.get, self.beginnings
-        best = [0.0] + [-math.inf] * size
-        arcs: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
+        best, longest = [0.0] + [-math.inf] * size, 1
         for start in range(size):
             before, end = best[start], start + 1
             part = word[start]
             if part not in self.ids:
-                spelled = self.spell(part)
-                score = self.spelled * len(spelled)
-                arcs[end].append((start, score, spelled))
-                best[end] = max(best[end], before + score)
+                best[end] = max(best[end], before + self.spelled * len(self.spell(part)))
             while part in beginnings:
                 piece = get(part)
                 if piece is not None:
-                    score = piece[1]
-                    arcs[end].append((start, score, piece[:1]))
-                    if before + score > best[end]:
-                        best[end] = before + score
+                    longest = max(longest, end - start)
+                    best[end] = max(best[end], before + piece[1])
                 if end == size:
                     break
                 end += 1
                 part = word[start:end]
         found: list[tuple[float, tuple[int, ...]]] = []
-        queue = [(-best[-1], (), size, 0.0)]
-        while queue:
-            cost, ids, at, tail = heapq.heappop(queue)
-            # One arc of a node keeps the cost it was popped with: follow it without going through the queue.
+        queue: list[tuple[float, int, tuple, int, float]] = [(-best[-1], 0, (), size, 0.0)]
+        cheapest, met = [best[-1]], 0
+        while queue and len(found) < n:
+            cost, _, path, at, tail = heapq.heappop(queue)
             while at:
-                follow = None
-                for start, score, piece in arcs[at]:
-                    total = -(best[start] + score + tail)
-                    if follow is None and total <= cost:
-                        follow = piece + ids, start, score + tail
+                # The best way to go on keeps the cost that the path was popped with.
+                ways = []
+                for start in range(max(0, at - longest), at):
+                    piece = get(word[start:at])
+                    if piece is not None:
+                        ways.append((best[start] + piece[1], start, piece[1], piece[:1]))
+                    elif start == at - 1:
+                        spelled = self.spell(word[start])
+                        ways.append((best[start] + self.spelled * len(spelled), start, self.spelled * len(spelled), spelled))
+                ways.sort(reverse=True)
+                for score, start, own, ids in ways[1:]:
+                    total = -(score + tail)
+                    if len(cheapest) < n:
+                        heapq.heappush(cheapest, -total)
+                    elif -total > cheapest[0]:
+                        heapq.heapreplace(cheapest, -total)
                     else:
-                        heapq.heappush(queue, (total, piece + ids, start, score + tail))
-                if follow is None:  # rounding made every arc dearer than the node
-                    break
-                ids, at, tail = follow
-            if not at:
-                found.append((-cost, ids))
-                if len(found) == n:
-                    break
+                        break
+                    met += 1
+                    heapq.heappush(queue, (total, met, (ids, path), start, own + tail))
+                _, at, own, ids = ways[0]
+                path, tail = (ids, path), own + tail
+            pieces: list[int] = []
+            while path:
+                pieces += path[0]
+                path = path[1]
+            found.append((-cost, tuple(pieces)))
         return found
 
 

@@ -5,9 +5,13 @@ from __future__ import annotations
 import hashlib
 import itertools
 import os
+import re
+import tracemalloc
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from orderlens.llm import packing, personal_data, segmentation, toxicity
 from orderlens.llm.jobs import piece_vocabulary, word_tokenizer
@@ -20,6 +24,34 @@ def test_known_formats_are_found_leftmost():
     found = [(personal_data.KINDS[k], text[a:b]) for a, k, b in personal_data.find_formats(text)]
     assert found == [("email", "a.b@mail.example.org"), ("ip", "10.0.0.25"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (988) 555-2485")]
     assert personal_data.find_formats("a" * 300_000 + "1" * 300_000) == []
+    zeros = "0" * 5000
+    assert personal_data.find_formats(f"{zeros}9.1.2.{zeros}") == [(0, 1, 10_006)]
+
+
+# The formats as plain expressions, without the steps that keep long runs linear.
+PLAIN = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def _plain_check(kind: str, text: str) -> bool:
+    digits = [int(c) for c in text if c.isdigit()]
+    if kind == "ip":
+        return all(int(p) <= 255 for p in text.split("."))
+    if kind == "card":
+        doubled = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+        return 14 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+    return kind == "email" or 10 <= len(digits) <= 15
+
+
+@settings(max_examples=3000, deadline=None)
+@given(st.text("0012345.@-+ (a%", max_size=60))
+def test_known_formats_equal_plain_expressions(text):
+    plain = [(m.start(), i, m.end()) for i, k in enumerate(personal_data.KINDS) for m in re.finditer(PLAIN[k], text) if _plain_check(k, m[0])]
+    assert personal_data.find_formats(text) == sorted(plain)
 
 
 def test_patterns_discover_unknown_identifiers(spark):
@@ -138,6 +170,17 @@ def test_segmentations_equal_brute_force(text):
     assert all(pieces.model.decode(list(i)) == text for _, i in got)
 
 
+def test_memory_for_a_text_without_spaces_grows_with_its_length():
+    text = "".join(np.random.default_rng(1).choice(list("abcdefghijklmnop"), 60_000))
+    segmentation.load_pieces(piece_vocabulary())
+    tracemalloc.start()
+    ids, _, others = next(segmentation.segment([text], piece_vocabulary(), 3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(others) == 2 and segmentation.load_pieces(piece_vocabulary()).model.decode(ids.tolist()) == text
+    assert peak < 1000 * len(text)
+
+
 def test_segmented_documents_decode_to_their_text(spark):
     texts = ["a b", None, "", "ééé 12", "long " * 5000]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS)
