@@ -8,10 +8,12 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.model import read_shop_tables, read_table
+from orderlens.model import SHOP_TABLES, read_shop_tables, read_table
 from orderlens.plans import approx, audits, blocks, customers, sales
 from orderlens.session import job_folder
 
@@ -332,6 +334,16 @@ def csv_quarantine(spark: SparkSession, source: str) -> DataFrame:
     return _landing_job(spark, source, None)
 
 
+def landing_to_warehouse(spark: SparkSession, source: str) -> DataFrame:
+    """Inserts the drops' new rows into the stored tables, in a warehouse folder that begins with this run."""
+    from orderlens.sources import inserts, landing
+
+    classified = landing.classify_lines(read_table(spark, source, "landing_lines"))
+    incoming = {table: landing.typed_table(classified, "orders" if table == "shop_orders" else table) for table in SHOP_TABLES}
+    root = f"{job_folder(spark, 'landing_to_warehouse', source)}/{uuid.uuid4().hex}"
+    return inserts.insert_new_rows(spark, incoming, _tables_dict(spark, source), root)
+
+
 # ---- order-status feed ---------------------------------------------------------
 
 
@@ -493,6 +505,12 @@ def demand_forecast_monthly(spark: SparkSession, source: str) -> DataFrame:
     return models.demand_forecast_monthly(_t(spark, source))
 
 
+def product_recommendations(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.plans import recommend
+
+    return recommend.product_recommendations(_t(spark, source))
+
+
 def customer_value_deciles(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_value_deciles(_t(spark, source))
 
