@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_TEXT_BYTES = 8 << 20
+_TEXT_BYTES = 2 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], most: int = _TEXT_BYTES) -> Iterator[tuple[list, list]]:

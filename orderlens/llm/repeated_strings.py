@@ -41,6 +41,7 @@ from orderlens.llm.suffix_sort import sort_suffixes
 LEAST = 100
 _ANCHOR = 24
 _PART = 1 << 18  # bytes hashed at once
+_TOGETHER = 8 << 20  # characters whose copies are combined before they are shuffled
 _BASE = 0x9E3779B97F4A7C15
 _LETTER = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _PASSAGES = "anchor bigint, passage bigint, doc_id bigint, version bigint, start bigint, strings int"
@@ -107,7 +108,7 @@ def cut_passages(docs: DataFrame) -> DataFrame:
     """The passages of ``docs`` (doc_id, text); ``passage`` is null where it equals an earlier one met beside it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_slices(batches):
+        for ids, texts in text_slices(batches, _TOGETHER):
             raw = [(t or "").encode("utf-8", "replace") for t in texts]
             found = []
             for data, ends, numbers, begins in _parts(raw):
