@@ -167,6 +167,24 @@ def product_pairs(spark: SparkSession, source: str) -> DataFrame:
     return approx.product_pairs(_t(spark, source))
 
 
+def sales_cube(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.plans import cube
+
+    return cube.sales_cube(_t(spark, source))
+
+
+def purchase_sequences(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.plans import buying
+
+    return buying.purchase_sequences(_t(spark, source))
+
+
+def revenue_level_shifts(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.plans import shifts
+
+    return shifts.revenue_level_shifts(_t(spark, source))
+
+
 # ---- approximate -----------------------------------------------------------
 
 
@@ -182,6 +200,14 @@ def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
     return approx.approx_top_products(_t(spark, source))
 
 
+def buyer_overlap(spark: SparkSession, source: str) -> DataFrame:
+    """Stores the buyers' summaries per category and month, and answers from the stored ones."""
+    from orderlens.plans import buying
+
+    path = f"{job_folder(spark, 'buyer_overlap', source)}/buyer_summaries"
+    return buying.buyer_overlap(_write_and_read(buying.buyer_summaries(_t(spark, source)), path))
+
+
 # ---- audits and fact tables -----------------------------------------------
 
 
@@ -389,6 +415,18 @@ def orders_under_way_daily(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def delivery_time_curve(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.plans import delivery
+
+    return delivery.delivery_time_curve(_events(spark, source))
+
+
+def status_at_purchase(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.plans import delivery
+
+    return delivery.status_at_purchase(read_table(spark, source, "shop_orders"), _events(spark, source))
+
+
 def order_fulfilment_times(spark: SparkSession, source: str) -> DataFrame:
     from orderlens.plans import feed
 
@@ -442,6 +480,13 @@ def order_status_stream_merge(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def stuck_order_alerts(spark: SparkSession, source: str) -> DataFrame:
+    from orderlens.streaming import alerts
+
+    folder = job_folder(spark, "stuck_order_alerts", source)
+    return alerts.stuck_order_alerts(spark, _events_stream_path(source), f"{folder}/alerts", f"{folder}/checkpoint")
+
+
 def revenue_recognized_daily(spark: SparkSession, source: str) -> DataFrame:
     from orderlens.streaming import feed as streams
 

@@ -175,3 +175,22 @@ def previous_in_group(
         .withColumn(name, F.when(F.col("_first_in_range"), F.col("_prev_tail")).otherwise(F.col("_local_prev")))
         .drop("_range", "_local_prev", "_first_in_range", "_prev_tail")
     )
+
+
+def latest_before(df: DataFrame, key: str, order: list[str], value: str, name: str = "latest", ranges: int | None = None) -> DataFrame:
+    """Add the last non-null ``value`` among the rows of the same ``key`` up to each row in ``order``.
+
+    This is how rows look up the state that other rows set, as in an as-of
+    join.  As in ``previous_in_group``, a key with very many rows spreads over
+    ranges, and only one row per key and range carries over to later ranges.
+    """
+    if ranges is None:
+        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(ranges, key, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    so_far = Window.partitionBy("_range", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    last = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    tails = ranged.groupBy("_range", key).agg(last.alias("_tail")).withColumn("_tail", F.last("_tail", ignorenulls=True).over(earlier))
+    local = ranged.withColumn(name, F.last(value, ignorenulls=True).over(so_far))
+    return local.join(tails, ["_range", key], "left").withColumn(name, F.coalesce(name, "_tail")).drop("_range", "_tail")

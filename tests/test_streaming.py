@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from orderlens import jobs
 from orderlens.model import STATUS_EVENTS_SCHEMA, read_table
 from orderlens.plans import feed
+from orderlens.streaming import alerts
 from orderlens.streaming import feed as streams
 from orderlens.streaming import reference_sql
 from tests.compare import assert_same, duckdb_rows, spark_rows
 
-STREAM_JOBS = ["status_event_dedup", "status_event_counts_hourly", "order_status_stream_merge", "revenue_recognized_daily"]
+STREAM_JOBS = ["status_event_dedup", "status_event_counts_hourly", "order_status_stream_merge", "revenue_recognized_daily", "stuck_order_alerts"]
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
@@ -92,3 +93,31 @@ def test_events_that_land_late_are_kept(spark, scratch_dir):
     assert sorted(r["event_id"] for r in unique.collect()) == [1, 2]
     hourly = streams.status_event_counts_hourly(spark, folder, f"{scratch_dir}/late-log", f"{scratch_dir}/late-checkpoint")
     assert [(r["status"], r["events"]) for r in hourly.collect()] == [("Shipped", 1), ("Delivered", 1)]
+
+
+def test_alerts_do_not_depend_on_batches_or_restarts(spark, sf0001, scratch_dir):
+    live, parts = f"{scratch_dir}/alert-files", f"{scratch_dir}/alert-parts"
+    os.makedirs(live)
+    os.makedirs(parts)
+    for path in split_feed(spark, sf0001, parts, parts=4):
+        os.link(path, os.path.join(live, os.path.basename(path)))
+        found = alerts.stuck_order_alerts(spark, live, f"{scratch_dir}/alerts", f"{scratch_dir}/alerts-checkpoint", max_files_per_trigger=1)
+    assert_same(spark_rows(found), duckdb_rows(sf0001, reference_sql("stuck_order_alerts")))
+    assert found.count() == found.select("order_id").distinct().count() > 0
+
+
+def test_which_orders_are_stuck(spark, scratch_dir):
+    """Made-up orders: one arrives at the last moment, one too late, one never; two are still in time at the end."""
+    start = dt.datetime(2025, 3, 1, 12)
+
+    def event(key, order, status, day, received=None):
+        return key, order, status, start + dt.timedelta(days=day), start + dt.timedelta(days=day if received is None else received)
+
+    rows = [event(i, i, "Shipped", 0) for i in (1, 2, 3)] + [event(4, 4, "Cancelled", -1), event(5, 4, "Shipped", 0)]
+    rows += [event(6, 1, "Delivered", 7), event(7, 2, "Delivered", 5, 8), event(8, 5, "Shipped", 1, 9), event(9, 6, "Shipped", 3), event(10, 7, "Shipped", 3.5)]
+    rows += [event(11, 5, "Delivered", 9.5), event(12, 9, None, 10)]
+    rows += [event(13, 9, "Shipped", 10)]
+    spark.createDataFrame(rows, STATUS_EVENTS_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/stuck-files")
+    found = alerts.stuck_order_alerts(spark, f"{scratch_dir}/stuck-files", f"{scratch_dir}/stuck", f"{scratch_dir}/stuck-checkpoint")
+    due = {r["order_id"]: r["alert_at"].replace(tzinfo=None) for r in found.select("order_id", F.col("alert_at").cast("timestamp_ntz").alias("alert_at")).collect()}
+    assert due == {2: start + dt.timedelta(days=7), 3: start + dt.timedelta(days=7), 5: start + dt.timedelta(days=9), 6: start + dt.timedelta(days=10)}
