@@ -104,6 +104,8 @@ class ShopTables:
     products: DataFrame
     orders: DataFrame
     order_items: DataFrame
+    # The distinct lines of all orders with their order, where several reports share them.
+    joined_lines: DataFrame | None = None
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {

@@ -40,8 +40,9 @@ def rank_within(
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in by] + [F.col(measure).desc_nulls_last()]
-    values = df.groupBy(*by, measure).agg(F.count(F.lit(1)).alias("_n"))
     ensure_checkpoint_dir(spark)
+    df = df.checkpoint()  # the values and the join back to the rows both read it
+    values = df.groupBy(*by, measure).agg(F.count(F.lit(1)).alias("_n"))
     values = values.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     in_range = (
         Window.partitionBy("_range", *by)
@@ -96,11 +97,12 @@ def rank_desc(df: DataFrame, measure: str, name: str = "rank", ranges: int | Non
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.col(measure)
     order = key.desc_nulls_last()
+    ensure_checkpoint_dir(spark)
+    df = df.checkpoint()  # the values and the join back to the rows both read it
     values = df.groupBy(measure).agg(F.count(F.lit(1)).alias("_n"))
     # Range bounds are sampled each time a plan runs, so the ranged values are
     # written once (a reliable checkpoint in the shared checkpoint folder) and
     # both uses below read the same assignment.
-    ensure_checkpoint_dir(spark)
     values = (
         values.repartitionByRange(ranges, order).withColumn("_range", F.spark_partition_id()).checkpoint()
     )

@@ -19,11 +19,14 @@ execution splitting skewed partitions (see ``orderlens.session``).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import DELIVERED, line_cost, line_profit, line_revenue, month_key
 from orderlens.model import ShopTables
+from orderlens.session import ensure_checkpoint_dir
 
 
 def unique_orders(orders: DataFrame, status: str | None = None) -> DataFrame:
@@ -82,10 +85,18 @@ def order_lines(t: ShopTables, status: str | None = DELIVERED) -> DataFrame:
     keeps every order.  Lines without a matching order are dropped (inner
     join).  Columns: the line's columns, then customer_id, order_date, status.
     """
+    if t.joined_lines is not None:
+        return t.joined_lines if status is None else t.joined_lines.where(F.col("status") == F.lit(status))
     orders = unique_orders(t.orders, status).select("order_id", "customer_id", "order_date", "status")
     return unique_lines(t.order_items).join(orders, "order_id")
 
 
+def with_joined_lines(t: ShopTables) -> ShopTables:
+    """The same tables with orders and lines joined once and written, for jobs that run several reports."""
+    ensure_checkpoint_dir(t.orders.sparkSession)
+    return replace(t, joined_lines=order_lines(t, status=None).checkpoint())
+
+
 def with_line_measures(lines: DataFrame) -> DataFrame:
     """Add line_revenue (quantity x unit_price)."""
     return lines.withColumn("line_revenue", line_revenue())

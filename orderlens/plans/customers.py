@@ -36,6 +36,7 @@ from orderlens.operators.relations import (
     order_totals,
     unique_customers,
     unique_orders,
+    with_joined_lines,
     with_single_row,
 )
 
@@ -330,6 +331,7 @@ def _winner(df: DataFrame, name: str, measure: str, alias: str) -> DataFrame:
 def key_findings(t: ShopTables) -> DataFrame:
     """One row of headline findings built from the other reports' results.
 
+    All reports read the same joined order lines, which are written once.
     Every part is a global aggregate with exactly one row, so combining them
     joins single rows only (``with_single_row``).
     """
@@ -341,6 +343,7 @@ def key_findings(t: ShopTables) -> DataFrame:
         revenue_by_country,
     )
 
+    t = with_joined_lines(t)
     monthly = monthly_revenue(t).agg(
         F.sum("revenue").cast("decimal(38,2)").alias("total_revenue"),
         F.sum("num_orders").cast("bigint").alias("delivered_orders"),

@@ -207,8 +207,9 @@ def orders_with_status_columns(orders: DataFrame) -> DataFrame:
 
 def order_status_merge(orders: DataFrame, events: DataFrame) -> DataFrame:
     """Each distinct order with its latest known status from the feed, or its snapshot
-    status when the feed has none; events of unknown orders change nothing."""
-    merged = apply_status(orders_with_status_columns(orders), latest_status(unique_events(events)))
+    status when the feed has none; events of unknown orders change nothing.
+    Repeated events need no step of their own: the latest one is the same."""
+    merged = apply_status(orders_with_status_columns(orders), latest_status(events))
     return merged.drop("status_event_id")
 
 

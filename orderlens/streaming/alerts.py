@@ -36,8 +36,8 @@ def _watch(limit: int):
         closed, shipped, due = state.get if state.exists else (False, None, None)
         alert = state.hasTimedOut and not closed
         if not state.hasTimedOut:
-            events = pd.concat(list(batches)).sort_values(["received", "event_id"])
-            for status, happened, received in zip(events["status"], events["happened"], events["received"], strict=True):
+            events = [e for b in batches for e in zip(*(b[c].tolist() for c in ("received", "event_id", "status", "happened")), strict=True)]
+            for received, _, status, happened in sorted(events):
                 if closed:
                     break
                 if shipped is not None and received > due:
@@ -45,7 +45,7 @@ def _watch(limit: int):
                 elif status in ENDS:
                     closed = True
                 elif status == SHIPPED and shipped is None:
-                    shipped, due = int(happened), max(int(happened) + limit, int(received))
+                    shipped, due = happened, max(happened + limit, received)
         closed = closed or alert
         state.update((closed, shipped, due))
         if shipped is not None and not closed:
@@ -74,7 +74,8 @@ def stuck_order_alerts(
     """
     events = file_stream(spark, events_path, STATUS_EVENTS_SCHEMA, max_files_per_trigger)
     received = F.unix_micros("received_at")
-    rows = events.where(F.col("status").isin(SHIPPED, *ENDS)).select(
+    # Events of any status move the clock on.
+    rows = events.select(
         "order_id",
         "event_id",
         "status",

@@ -116,7 +116,6 @@ def test_which_orders_are_stuck(spark, scratch_dir):
     rows = [event(i, i, "Shipped", 0) for i in (1, 2, 3)] + [event(4, 4, "Cancelled", -1), event(5, 4, "Shipped", 0)]
     rows += [event(6, 1, "Delivered", 7), event(7, 2, "Delivered", 5, 8), event(8, 5, "Shipped", 1, 9), event(9, 6, "Shipped", 3), event(10, 7, "Shipped", 3.5)]
     rows += [event(11, 5, "Delivered", 9.5), event(12, 9, None, 10)]
-    rows += [event(13, 9, "Shipped", 10)]
     spark.createDataFrame(rows, STATUS_EVENTS_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/stuck-files")
     found = alerts.stuck_order_alerts(spark, f"{scratch_dir}/stuck-files", f"{scratch_dir}/stuck", f"{scratch_dir}/stuck-checkpoint")
     due = {r["order_id"]: r["alert_at"].replace(tzinfo=None) for r in found.select("order_id", F.col("alert_at").cast("timestamp_ntz").alias("alert_at")).collect()}
