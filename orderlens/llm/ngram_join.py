@@ -325,7 +325,7 @@ def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str
     """
     groups = similar_groups(docs, width, percent, id_col, text_col)
     dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct().checkpoint()
-    return docs.join(broadcast_if_small(dropped, 1_000_000), F.col(id_col).cast("bigint") == F.col("_dropped"), "left_anti")
+    return docs.join(broadcast_if_small(dropped, 1_000_000), docs[id_col].cast("bigint") == dropped["_dropped"], "left_anti")
 
 
 def _product_links(sets: DataFrame, percent: int, rows_per_block: int, shingles_per_block: int) -> DataFrame:

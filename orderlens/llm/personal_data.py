@@ -288,15 +288,17 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = find_personal_data(docs.select(key.alias("doc_id"), F.col(text_col).alias("text")), **options)
     spans = F.sort_array(F.concat("spans", "learned"))
     # Few texts hold any; only these are joined and rewritten.
-    found = found.select(F.col("doc_id").alias("_key"), spans.alias("_spans")).where("size(_spans) > 0")
-    found = found.dropDuplicates(["_key"]).checkpoint()
+    free = "_" * max(map(len, docs.columns))  # names longer than any of the table's own
+    own_key, own_spans = f"{free}key", f"{free}spans"
+    found = found.select(F.col("doc_id").alias(own_key), spans.alias(own_spans)).where(F.size(own_spans) > 0)
+    found = found.dropDuplicates([own_key]).checkpoint()
 
     @F.pandas_udf("string")
     def masked(text: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([None if t is None or s is None else _mask(t, s) for t, s in zip(text, spans, strict=True)], dtype=object)
 
-    joined = docs.join(broadcast_if_small(found), key == F.col("_key"), "left")
-    changed = masked(F.when(F.col("_key").isNotNull(), F.col(text_col)), F.col("_spans"))
+    joined = docs.join(broadcast_if_small(found), key == F.col(own_key), "left")
+    changed = masked(F.when(F.col(own_key).isNotNull(), F.col(text_col)), F.col(own_spans))
     texts = F.coalesce(changed, F.col(text_col)).alias(text_col)
     return joined.select(*[texts if c == text_col else F.col(f"`{c}`") for c in docs.columns])
 

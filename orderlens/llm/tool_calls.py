@@ -71,7 +71,8 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     with a call_id is a call, a tool's row with one is a result.  state is null
     for other messages, and else linked, unanswered (a call without a result),
     orphan (a result without a call) or repeated (a call id used again, or a
-    further result; the first turn counts).  Null ids link with nothing.
+    further result; the first turn counts, and within a turn a hash of the
+    content decides).  Null ids link with nothing.
     Arguments that are no JSON stand in the message as a string.
     """
     columns = ["conv_id", "turn", "role", "text", "call_id", "name", "arguments", "needs"]
@@ -79,21 +80,22 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     is_call = F.coalesce((F.col("role") == "assistant") & F.col("call_id").isNotNull(), F.lit(False))
     is_result = F.coalesce((F.col("role") == "tool") & F.col("call_id").isNotNull(), F.lit(False))
     part = F.when(is_call, 0).when(is_result, 1)
-    rows = rows.withColumn("part", part).checkpoint()
+    rows = rows.withColumns({"part": part, "mark": F.xxhash64("text", "name", "arguments", "needs")}).checkpoint()
     key = ["conv_id", "call_id"]
-    first = F.min(F.struct("turn", "needs"))
+    first = F.min(F.struct("turn", "mark", "needs"))
     calls = order_calls(rows.where("part = 0").groupBy(*key).agg(first.alias("first")).select(*key, "first.*"))
     calls = calls.select(*key, F.col("turn").alias("call_turn"), "after", "depth")
-    results = rows.where("part = 1").groupBy(*key).agg(F.min("turn").alias("result_turn"))
-    joined = rows.where("part IS NOT NULL").join(calls.join(results, key, "full"), key, "left")
+    own = F.struct("turn", "mark")
+    firsts = rows.where("part IS NOT NULL").groupBy(*key).agg(F.min(F.when(F.col("part") == 0, own)).alias("call"), F.min(F.when(F.col("part") == 1, own)).alias("result"))
+    joined = rows.where("part IS NOT NULL").join(firsts.join(calls, key, "left"), key, "left")
+    joined = joined.withColumns({"result_turn": F.col("result.turn"), "counts": own.eqNullSafe(F.when(F.col("part") == 0, F.col("call")).otherwise(F.col("result")))})
     plain = rows.where("part IS NULL")
-    for name, kind in (("call_turn", "bigint"), ("after", "bigint"), ("depth", "int"), ("result_turn", "bigint")):
+    for name, kind in (("call_turn", "bigint"), ("after", "bigint"), ("depth", "int"), ("result_turn", "bigint"), ("counts", "boolean")):
         plain = plain.withColumn(name, F.lit(None).cast(kind))
-    own_turn = F.when(F.col("part") == 0, F.col("call_turn")).otherwise(F.col("result_turn"))
     state = (
         F.when(F.col("part").isNull(), None)
         .when((F.col("part") == 1) & F.col("call_turn").isNull(), "orphan")
-        .when(~F.col("turn").eqNullSafe(own_turn), "repeated")
+        .when(~F.col("counts"), "repeated")
         .when(F.col("result_turn").isNull(), "unanswered")
         .otherwise("linked")
     )

@@ -62,3 +62,13 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert got[1]["message"] == '{"arguments":{"n":2,"q":"x"},"call_id":"a","name":"find","role":"assistant"}'
     assert got[5]["message"] == '{"arguments":"{","call_id":"d","name":"other","role":"assistant"}'
     assert json.loads(got[2]["message"]) == {"call_id": "a", "content": "found", "role": "tool"}
+
+
+def test_calls_and_results_of_one_turn_with_one_id(spark):
+    schema = "conv_id bigint, turn bigint, role string, text string, call_id string, name string, arguments string, needs string"
+    # Chat turns made up for the test: two calls and two results share an id and a turn.
+    rows = [(1, 1, "assistant", None, "a", "find", f'{{"q": {i}}}', None) for i in range(2)] + [(1, 2, "tool", t, "a", None, None, None) for t in "xy"]
+    messages = spark.createDataFrame(rows, schema)
+    states = sorted((r["role"], r["state"]) for r in link_tool_calls(messages, {}).collect())
+    assert states == [("assistant", "linked"), ("assistant", "repeated"), ("tool", "linked"), ("tool", "repeated")]
+    assert link_tool_calls(messages.limit(0), {}).count() == 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -42,3 +43,14 @@ def test_every_stage_takes_effect(spark):
 
 def test_an_empty_table(spark):
     assert corpus_pipeline.run(spark, _stored(spark, [], [])).count() == 0
+
+
+def test_tables_with_columns_named_like_working_ones(spark):
+    text = " ".join(f"word{i}" for i in range(40)) + " ann@example.org"
+    docs = spark.createDataFrame([(1, text, 5, 6, 7), (2, text + " end", 5, 6, 7)], "doc_id bigint, text string, _dropped int, _key int, _spans int")
+    for stage in (corpus_pipeline.drop_similar, corpus_pipeline.mask_personal_data):
+        if stage is corpus_pipeline.mask_personal_data:
+            docs = docs.withColumn("n_chars", F.lit(0).cast("bigint"))
+        docs = stage(spark, docs, "")
+    (row,) = docs.collect()
+    assert row["text"].split(" end")[0].endswith("word39 [email]") and (row["_dropped"], row["_key"], row["_spans"]) == (5, 6, 7)
