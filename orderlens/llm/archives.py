@@ -24,7 +24,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.batches import broadcast_if_small
@@ -34,9 +34,10 @@ INDEX = "page_id bigint, bundle string, frame int, offset bigint, length bigint"
 RECORDS = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
 
 
-def _store(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the folder's path in it."""
-    return fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
+def _full_uri(spark: SparkSession, folder: str) -> str:
+    """The folder with its file system; Spark takes a path without one on the cluster's default."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 def seek_table(frames: list[tuple[int, int]]) -> bytes:
@@ -105,13 +106,17 @@ def parse_records(plain: bytes, at: int = 0) -> Iterator[dict]:
         at = end + 4 + len(body) + 4
 
 
+def _digest(least_bytes: int) -> Column:
+    """The payload's SHA-1, null for payloads under ``least_bytes``."""
+    return F.when(F.octet_length("html") >= least_bytes, F.sha1("html"))
+
+
 def repeated_payloads(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """(page, refers_to): pages whose payload of at least ``least_bytes`` a page with a larger id has too."""
-    html = F.coalesce("html", F.lit(""))
-    thin = pages.where(F.octet_length(html) >= least_bytes).select(F.col("page_id").alias("page"), F.sha1(html).alias("digest")).checkpoint()
+    """(page, digest, refers_to): payloads of at least ``least_bytes`` that a page with a larger id has too."""
+    thin = pages.select(F.col("page_id").alias("page"), _digest(least_bytes).alias("digest")).where("digest IS NOT NULL").checkpoint()
     last = thin.groupBy("digest").agg(F.max("page").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
     # The exchange of its own lets Spark split the join where one payload fills a partition.
-    return thin.join(last.hint("rebalance"), "digest").where("page < refers_to").select("page", "refers_to").distinct()
+    return thin.join(last.hint("rebalance"), "digest").where("page < refers_to").select("page", "digest", "refers_to").distinct()
 
 
 def write_archives(
@@ -125,13 +130,17 @@ def write_archives(
     """Writes ``pages`` (page_id, url, html) as bundles in ``folder`` (a path or URI) and returns their index.
 
     Null html is an empty payload.  Payloads under ``least_bytes`` are always
-    written.  Rows with a null id are written and never refer to others.
+    written.  Rows with a null id are written and never refer to others.  Rows
+    that share an id are records of their own, judged by their own payloads.
     """
+    uri = _full_uri(pages.sparkSession, folder)
+    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     repeats = repeated_payloads(pages, least_bytes).checkpoint()
-    rows = pages.select("page_id", "url", "html").join(broadcast_if_small(repeats, 1_000_000), F.col("page_id") == F.col("page"), "left")
+    same = (F.col("page_id") == F.col("page")) & (_digest(least_bytes) == F.col("digest"))
+    rows = pages.join(broadcast_if_small(repeats, 500_000), same, "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _store(folder)
+        store, root = fs.FileSystem.from_uri(uri)
         store.create_dir(root)
         packer = zstandard.ZstdCompressor(level=3)
         index, frames, plain, places, name, out = [], [], [], [], "", None
@@ -167,7 +176,7 @@ def write_archives(
                 if out is None:
                     name = f"{uuid.uuid4().hex}.warc.zst"
                     out = store.open_output_stream(f"{root}/{name}", compression=None)
-                record = record_bytes(page.as_py(), url.as_py(), (html.as_py() or "").encode("utf-8", "replace"), refers_to.as_py(), date)
+                record = record_bytes(page.as_py(), url.as_py(), html.as_py().encode("utf-8", "replace"), refers_to.as_py(), date)
                 places.append((page.as_py(), size, len(record)))
                 plain.append(record)
                 size += len(record)
@@ -185,11 +194,16 @@ def write_archives(
     return rows.select("page_id", "url", "html", "refers_to").mapInArrow(write, INDEX).checkpoint()
 
 
-def read_archives(index: DataFrame, folder: str, payloads: bool = False) -> DataFrame:
-    """All records of the bundles that ``index`` names, frame by frame; with ``payloads`` also their payload."""
+def read_archives(index: DataFrame, folder: str, payloads: bool = False, frames_per_task: int = 256) -> DataFrame:
+    """All records of the bundles that ``index`` names, frame by frame; with ``payloads`` also their payload.
+
+    A task reads at most ``frames_per_task`` frames, fewer where that leaves cores idle.
+    """
+    spark = index.sparkSession
+    uri = _full_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _store(folder)
+        store, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for name, frame in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 with store.open_input_file(f"{root}/{name}") as file:
@@ -200,13 +214,16 @@ def read_archives(index: DataFrame, folder: str, payloads: bool = False) -> Data
     schema = RECORDS + ", payload binary" * payloads
     names = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     kinds = pa.schema([(c.split()[0], names[c.split()[1]]) for c in schema.split(", ")])
-    frames = index.select("bundle", "frame").distinct()
-    return frames.mapInArrow(read, schema)
+    frames = index.select("bundle", "frame").distinct().checkpoint()
+    count = frames.count()
+    # The list of frames is tiny, so Spark would leave all of it to one task.
+    tasks = max(1, min(count, spark.sparkContext.defaultParallelism), -(-count // frames_per_task))
+    return frames.repartition(tasks).mapInArrow(read, schema)
 
 
 def read_record(folder: str, bundle: str, frame: int, offset: int) -> dict:
     """One record by its place in the index; only its frame is read."""
-    store, root = _store(folder)
+    store, root = fs.FileSystem.from_uri(_full_uri(SparkSession.active(), folder))
     with store.open_input_file(f"{root}/{bundle}") as file:
         start, length = read_seek_table(file)[frame]
         return next(parse_records(zstandard.ZstdDecompressor().decompress(file.read_at(length, start)), offset))

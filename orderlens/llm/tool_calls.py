@@ -44,23 +44,28 @@ def argument_errors(name: Column, arguments: Column, tools: dict[str, dict]) ->
 def order_calls(calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, turn, after, depth): where each call goes, after those it needs.
 
-    ``calls`` has conv_id, call_id, turn and needs.  Each round places the calls
-    whose needed call was placed in the round before, so there are as many
-    rounds as the longest chain has calls.  A need that names no call is
-    ignored; calls that need each other in a circle keep their own turn.
+    ``calls`` has conv_id, call_id, turn and needs.  Every call points at the one
+    it needs, and each round doubles the distance of all pointers, so a chain of
+    a thousand calls takes ten rounds.  A need that names no call is ignored;
+    calls that need each other in a circle, or a call of one, keep their own turn.
     """
     ids = calls.select("conv_id", F.col("call_id").alias("needs"), F.lit(True).alias("exists"))
-    known = calls.join(ids, ["conv_id", "needs"], "left").select("conv_id", "call_id", "turn", F.when(F.col("exists"), F.col("needs")).alias("needs")).checkpoint()
-    last = known.where("needs IS NULL").select("conv_id", "call_id", "turn", F.col("turn").alias("after"), F.lit(0).alias("depth"))
-    placed, left = last, known.where("needs IS NOT NULL")
-    while not last.isEmpty():
-        needed = last.select("conv_id", F.col("call_id").alias("needs"), F.col("after").alias("_after"), F.col("depth").alias("_depth"))
-        last = left.join(needed, ["conv_id", "needs"])
-        last = last.select("conv_id", "call_id", "turn", F.greatest("turn", "_after").alias("after"), (F.col("_depth") + 1).alias("depth")).checkpoint()
-        placed = placed.unionByName(last)
-    placed = placed.checkpoint()
-    circles = left.join(placed, ["conv_id", "call_id"], "left_anti")
-    return placed.unionByName(circles.select("conv_id", "call_id", "turn", F.col("turn").alias("after"), F.lit(0).alias("depth")))
+    needs = F.when(F.col("exists"), F.col("needs"))
+    known = calls.join(ids, ["conv_id", "needs"], "left").select("conv_id", "call_id", "turn", needs.alias("needs"))
+    # after and depth cover the calls from this one up to the one it points at.
+    placed = known.select("*", F.col("turn").alias("after"), F.when(F.col("needs").isNotNull(), 1).otherwise(0).alias("depth")).checkpoint()
+    longest = placed.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    distance = 1
+    while distance < longest and not placed.where("needs IS NOT NULL").isEmpty():
+        ahead = placed.select("conv_id", F.col("call_id").alias("needs"), F.col("needs").alias("_needs"), F.col("after").alias("_after"), F.col("depth").alias("_depth"))
+        moved = placed.where("needs IS NOT NULL").join(ahead, ["conv_id", "needs"]).select(
+            "conv_id", "call_id", "turn", F.col("_needs").alias("needs"), F.greatest("after", "_after").alias("after"), (F.col("depth") + F.col("_depth")).alias("depth")
+        )
+        placed = placed.where("needs IS NULL").unionByName(moved).checkpoint()
+        distance *= 2
+    circle = F.col("needs").isNotNull()
+    after, depth = F.when(circle, F.col("turn")).otherwise(F.col("after")), F.when(circle, 0).otherwise(F.col("depth"))
+    return placed.select("conv_id", "call_id", "turn", after.alias("after"), depth.alias("depth"))
 
 
 def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:

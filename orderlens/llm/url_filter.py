@@ -1,8 +1,8 @@
 """Allows or blocks URLs: by rules for hosts and paths, and by boosted trees where no rule fits.
 
 The trees learn from the URLs that a rule judges.  They see only the URL's
-text: lengths, depth, share of digits, entropy, parameters, and how often URLs
-with the same host ending were blocked.
+text: lengths, depth, share of digits, entropy, parameters, and how often other
+URLs with the same host ending were blocked.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.batches import broadcast_if_small
 
 FEATURES = ("url_length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "hyphens", "labels", "suffix_blocked", "suffix_known")
+_PARTS = 5  # judged URLs are dealt out to so many parts, each described by the others
 
 
 def split_url(urls: DataFrame, url_col: str = "url") -> DataFrame:
@@ -72,6 +73,7 @@ def judge_urls(
     The trees are fitted on at most ``max_labelled`` judged URLs, picked by a
     hash; the statistics of host endings count all of them.  Where the rules
     judged no URL, or all of them alike, that verdict (allow if none) holds for the rest.
+    Repeated rows are judged alike and all returned.
     """
     judged = apply_rules(split_url(urls.select(F.col(id_col), F.col(url_col).alias("url"))), rules)
     rows = lexical_features(judged).checkpoint()
@@ -83,10 +85,21 @@ def judge_urls(
         rest = next(iter(seen), "allow")
         return rows.select(*columns, F.coalesce("verdict", F.lit(rest)).alias("verdict"), F.lit(None).cast("double").alias("blocked"))
     mean = known.agg(F.avg(blocked)).first()[0]
-    endings = known.groupBy("suffix").agg(F.sum(blocked).alias("_blocked"), F.count(F.lit(1)).alias("_known")).checkpoint()
+    # A judged URL is described by the others' verdicts, or the trees would read its own off the ending.
+    part = F.pmod(F.xxhash64("url"), F.lit(_PARTS)).cast("int")
+
+    def by_part(value: Column) -> Column:
+        return F.array(*[F.sum(F.when(part == i, value).otherwise(0.0)) for i in range(_PARTS)])
+
+    endings = known.groupBy("suffix").agg(by_part(blocked).alias("_blocked"), by_part(F.lit(1.0)).alias("_known")).checkpoint()
     full = rows.join(broadcast_if_small(endings), "suffix", "left")
-    full = full.withColumn("suffix_known", F.log1p(F.coalesce("_known", F.lit(0))))
-    full = full.withColumn("suffix_blocked", (F.coalesce("_blocked", F.lit(0.0)) + 5 * mean) / (F.coalesce("_known", F.lit(0)) + 5))
+
+    def of_others(counts: str) -> Column:
+        own = F.when(F.col("verdict").isNotNull(), F.get(counts, part)).otherwise(0.0)
+        return F.coalesce(F.aggregate(counts, F.lit(0.0), lambda total, n: total + n) - own, F.lit(0.0))
+
+    full = full.withColumn("suffix_known", F.log1p(of_others("_known")))
+    full = full.withColumn("suffix_blocked", (of_others("_blocked") + 5 * mean) / (of_others("_known") + 5))
     full = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(full)
     sample = full.where("verdict IS NOT NULL").withColumn("label", blocked)
     sample = sample.orderBy(F.xxhash64("url", id_col)).limit(max_labelled).select("features", "label").checkpoint()

@@ -1,11 +1,15 @@
 """Near-duplicate vectors, found with a navigable small-world graph per shard.
 
 Vectors are dealt out to shards by a hash, and each shard builds a hierarchical
-graph of near neighbours.  Every shard is then searched for every vector with a
-beam that follows the graph.  A beam that holds nothing but links is widened
-until it does not.  A sample of the searches is repeated by brute force; where
-too many links were missed, the whole search is repeated with beams twice as
-wide, in the end as wide as the shard.  Every link is confirmed in double precision.
+graph of near neighbours.  When a shard is built, its recall is audited: it is
+searched for some of its vectors and for slightly turned copies of them, and the
+answers are compared with brute force.  Beams are widened until the audit passes,
+in the end to the whole shard.  As every copy has a link, the audit also works
+where the vectors have none.
+
+Every two shards then meet once, and one is searched for the other's vectors with
+a beam that follows the graph.  A beam that holds nothing but links is widened
+until it does not.  Every link is confirmed in double precision.
 
 A task returns how many links each vector has and one link that connects it to
 its group, never a group's pairs.  Equal vectors are searched for once.
@@ -14,6 +18,7 @@ its group, never a group's pairs.  Equal vectors are searched for once.
 from __future__ import annotations
 
 import io
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +28,8 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.components import components
 
+_log = logging.getLogger(__name__)
+
 _NEAREST = 12  # links that a node chooses; as many again may point back at it
 _THINNING = 16  # a layer has this many times the nodes of the layer above
 _EXACT = 512  # layers up to this size link their true nearest neighbours
@@ -131,7 +138,7 @@ class Graph:
         return self._beam(self.layers[-1], queries, at, min(width, len(self.vectors)))
 
 
-_AUDITED_LINKS = 100  # so many true links measure a search's recall
+_CELLS = 1 << 22  # a search holds about this many similarities at once
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -140,43 +147,66 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return wide / np.sqrt((wide * wide).sum(axis=1, keepdims=True))
 
 
-def find_links(
-    graph: Graph, exact: np.ndarray, queries: np.ndarray, least: float, width: int, audit: int, recall: float, same: bool = False
-) -> tuple[np.ndarray, np.ndarray]:
-    """(query, node) for the pairs with cosine ``least`` or more; ``exact`` holds the nodes' unit vectors in double precision.
+def find_links(graph: Graph, exact: np.ndarray, queries: np.ndarray, least: float, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(query, node) for the pairs with cosine ``least`` or more, some queries at a time.
 
-    The search's recall is measured on ``audit`` queries, and on more where these
-    have few links.  ``same`` tells that the queries are the nodes; a vector's
-    link with itself then measures nothing.
+    ``exact`` holds the nodes' unit vectors in double precision.  A beam as wide
+    as the shard is a comparison with every node.
     """
-    order, true = np.random.default_rng(len(queries)).permutation(len(queries)), np.zeros((2, 0), np.int64)
-    for at in range(0, len(order), audit):
-        picked = order[at : at + audit]
-        row, node = np.nonzero(queries[picked] @ exact.T >= least)
-        pairs = np.stack([picked[row], node])
-        true = np.hstack([true, pairs[:, pairs[0] != pairs[1]] if same else pairs])
-        if true.shape[1] >= _AUDITED_LINKS:
-            break
-    else:
-        return true[0], true[1]  # all queries were compared, so these are all links
-    while True:
-        left, wide, found = np.arange(len(queries)), width, []
-        while len(left):
-            ids, score = graph.search(queries[left].astype(np.float32), wide)
-            full = (score >= least - 1e-4).all(axis=1) & (wide < len(exact))
-            row, place = np.nonzero((score >= least - 1e-4) & ~full[:, None])
-            found.append((left[row], ids[row, place]))
-            left, wide = left[full], 4 * wide  # widen where the beam holds nothing but links
-        query, node = (np.concatenate(x) for x in zip(*found, strict=True))
-        cosine = np.concatenate([(queries[query[i : i + 100_000]] * exact[node[i : i + 100_000]]).sum(axis=1) for i in range(0, len(query), 100_000)] or [np.zeros(0)])
-        query, node = query[cosine >= least], node[cosine >= least]
-        met = np.isin(true[0] * len(exact) + true[1], query * len(exact) + node)
-        if met.mean() >= recall:
-            return query, node
-        if width >= len(exact):  # the graph has parts that no search reaches
-            pairs = [np.nonzero(queries[i : i + 1000] @ exact.T >= least) for i in range(0, len(queries), 1000)]
-            return np.concatenate([p[0] + 1000 * i for i, p in enumerate(pairs)]), np.concatenate([p[1] for p in pairs])
+    left = np.arange(len(queries))
+    while len(left):
+        full, step = [left[:0]], max(1, _CELLS // min(width, len(exact)))
+        for part in (left[i : i + step] for i in range(0, len(left), step)):
+            if width >= len(exact):
+                row, node = np.nonzero(queries[part] @ exact.T >= least)
+                yield part[row], node
+                continue
+            ids, score = graph.search(queries[part].astype(np.float32), width)
+            near = score >= least - 1e-4
+            only_links = near.all(axis=1)
+            full.append(part[only_links])
+            row, place = np.nonzero(near & ~only_links[:, None])
+            query, node = part[row], ids[row, place]
+            cosine = [(queries[query[i : i + 100_000]] * exact[node[i : i + 100_000]]).sum(axis=1) for i in range(0, len(query), 100_000)]
+            linked = np.concatenate([np.zeros(0), *cosine]) >= least
+            yield query[linked], node[linked]
+        left, width = np.concatenate(full), 4 * width
+        if 2 * _NEAREST * width >= len(exact):  # such a beam would meet about every node
+            width = len(exact)
+
+
+def audited_width(graph: Graph, exact: np.ndarray, least: float, width: int, audit: int, recall: float) -> tuple[int, float]:
+    """The beam width, ``width`` or more, that finds a share of ``recall`` of the true links, and the share found.
+
+    The queries are ``audit`` nodes and a copy of each, turned away from it by no
+    more than a link allows.  Both the share of all links and the mean share per
+    query count, so that neither large groups nor single links are overlooked.
+    """
+    rng = np.random.default_rng(len(exact))
+    picked = rng.permutation(len(exact))[:audit]
+    nodes = exact[picked]
+    aside = rng.normal(size=nodes.shape)
+    aside -= (aside * nodes).sum(axis=1, keepdims=True) * nodes
+    aside /= np.maximum(np.sqrt((aside * aside).sum(axis=1, keepdims=True)), 1e-300)
+    cosine = rng.uniform(least, 1, (len(nodes), 1))
+    queries = np.vstack([nodes, _unit(cosine * nodes + np.sqrt(1 - cosine**2) * aside)])
+    own = np.concatenate([picked, np.full(len(picked), -1)])  # a node's link with itself measures nothing
+
+    def links_met(width: int) -> np.ndarray:
+        met = np.zeros(len(queries), np.int64)
+        for query, node in find_links(graph, exact, queries, least, width):
+            met += np.bincount(query[node != own[query]], minlength=len(queries))
+        return met
+
+    true = links_met(len(exact))
+    some = true > 0
+    while width < len(exact):
+        met = links_met(width)
+        share = min(met.sum() / true.sum(), (met[some] / true[some]).mean())
+        if share >= recall:
+            return width, float(share)
         width *= 2
+    return len(exact), 1.0
 
 
 def _groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,6 +231,35 @@ def _pack(**arrays: np.ndarray) -> bytes:
     return out.getvalue()
 
 
+def _layers(graph: dict[str, np.ndarray]) -> list[np.ndarray]:
+    return [graph[f"layer_{i}"] for i in range(len(graph))]
+
+
+def build_shards(vectors: DataFrame, shards: int, least: float, width: int, audit: int, recall: float) -> DataFrame:
+    """One row per shard and vector length: size, shard, width and recall of its audit, points and graph (both packed arrays).
+
+    ``vectors`` has first (an id), copies and vector, which is finite and not zero.
+    """
+
+    def build(group: pa.Table) -> pa.Table:
+        group = group.sort_by("first")
+        ids, copies = group.column("first").to_numpy(), group.column("copies").to_numpy()
+        given = np.array(group.column("vector").combine_chunks().flatten(), np.float32 if pa.types.is_float32(group.schema.field("vector").type.value_type) else np.float64)
+        given = given.reshape(len(ids), -1)
+        order = np.random.default_rng(1).permutation(len(ids))
+        exact = _unit(given[order])
+        graph = Graph(exact.astype(np.float32))
+        wide, share = audited_width(graph, exact, least, width, audit, recall)
+        points = _pack(ids=ids[order], copies=copies[order], vectors=given[order])
+        layers = _pack(**{f"layer_{i}": x for i, x in enumerate(graph.layers)})
+        packed = {"points": pa.array([points], pa.binary()), "graph": pa.array([layers], pa.binary())}
+        return pa.table({"size": group.column("size")[:1], "shard": group.column("shard")[:1], "width": pa.array([wide], pa.int32()), "recall": [share], **packed})
+
+    place = [F.size("vector").alias("size"), F.pmod(F.xxhash64("first"), F.lit(shards)).cast("int").alias("shard")]
+    schema = "size int, shard int, width int, recall double, points binary, graph binary"
+    return vectors.select("first", "copies", "vector", *place).groupBy("size", "shard").applyInArrow(build, schema)
+
+
 def linked_vectors(
     vectors: DataFrame,
     least: float = 0.9,
@@ -217,7 +276,8 @@ def linked_vectors(
     Vectors link at a cosine of ``least`` or more.  Null, empty and zero vectors
     and those with a null or non-finite component link with nothing; vectors of
     different lengths do not link.  Rows without an id are left out.  There are
-    ``shards`` shards, or more where these would exceed ``rows_per_shard``.
+    ``shards`` shards, or more where these would exceed ``rows_per_shard``.  Rows
+    that share an id are vectors of their own but count as one in groups.
     """
     rows = vectors.select(F.col(id_col).cast("bigint").alias("vec_id"), F.col(vector_col).alias("vector")).where("vec_id IS NOT NULL")
     sound = F.expr("coalesce(exists(vector, x -> x != 0) AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity')), false)")
@@ -226,45 +286,41 @@ def linked_vectors(
     distinct = rows.where("vector IS NOT NULL").groupBy("key_1", "key_2")
     distinct = distinct.agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("vector").alias("vector")).checkpoint()
     shards = max(shards, -(-distinct.count() // rows_per_shard))
-    place = [F.size("vector").alias("size"), F.pmod(F.xxhash64("first"), F.lit(shards)).cast("int").alias("shard")]
-
-    def build(group: pa.Table) -> pa.Table:
-        group = group.sort_by("first")
-        ids, copies = group.column("first").to_numpy(), group.column("copies").to_numpy()
-        given = np.array(group.column("vector").combine_chunks().flatten(), np.float32 if pa.types.is_float32(group.schema.field("vector").type.value_type) else np.float64)
-        given = given.reshape(len(ids), -1)
-        order = np.random.default_rng(1).permutation(len(ids))
-        graph = Graph(_unit(given[order]).astype(np.float32))
-        layers = {f"layer_{i}": x for i, x in enumerate(graph.layers)}
-        packed = _pack(ids=ids[order], copies=copies[order], vectors=given[order], **layers)
-        return pa.table({"size": group.column("size")[:1], "shard": group.column("shard")[:1], "graph": pa.array([packed], pa.binary())})
-
-    graphs = distinct.select("first", "copies", "vector", *place).groupBy("size", "shard").applyInArrow(build, "size int, shard int, graph binary").checkpoint()
+    built = build_shards(distinct, shards, least, width, audit, recall).checkpoint()
+    audits = built.agg(F.count(F.lit(1)), F.min("recall"), F.max("width")).first()
+    _log.info("searching %s shards; lowest recall %s, widest beam %s", *audits)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for asked, packed in zip(batch.column("asked"), batch.column("graph"), strict=True):
-                own, other = (np.load(io.BytesIO(x.as_py())) for x in (asked, packed))
-                exact, ids, copies = _unit(other["vectors"]), other["ids"], other["copies"]
-                layers = [other[k] for k in sorted((k for k in other.files if k.startswith("layer")), key=lambda k: int(k[6:]))]
-                query, node = find_links(Graph(exact.astype(np.float32), layers), exact, _unit(own["vectors"]), least, width, audit, recall, np.array_equal(own["ids"], ids))
-                different = own["ids"][query] != ids[node]
-                query, node = query[different], node[different]
-                links = np.bincount(query, copies[node], minlength=len(own["ids"])).astype(np.int64)
-                a, b = _groups(own["ids"][query], ids[node])
+            for same, asked, points, graph, wide in zip(*batch.columns, strict=True):
+                same, wide = same.as_py(), wide.as_py()
+                own, other, layers = (dict(np.load(io.BytesIO(x.as_py()))) for x in (asked, points, graph))
+                exact = _unit(other["vectors"])
+                queries = exact if same else _unit(own["vectors"])
+                links, links_back = np.zeros(len(queries)), np.zeros(len(exact))
+                a = b = np.zeros(0, np.int64)
+                for query, node in find_links(Graph(exact.astype(np.float32), _layers(layers)), exact, queries, least, wide):
+                    if same:
+                        query, node = query[query != node], node[query != node]
+                    else:
+                        links_back += np.bincount(node, own["copies"][query], minlength=len(exact))
+                    links += np.bincount(query, other["copies"][node], minlength=len(queries))
+                    a, b = _groups(np.concatenate([a, own["ids"][query]]), np.concatenate([b, other["ids"][node]]))
+                ids, links = np.concatenate([own["ids"], other["ids"]]), np.concatenate([links, links_back]).astype(np.int64)
                 some = links > 0
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.concatenate([own["ids"][some], a])),
+                        pa.array(np.concatenate([ids[some], a])),
                         pa.array(np.concatenate([links[some], np.zeros(len(a), np.int64)])),
                         pa.array([None] * int(some.sum()) + b.tolist(), pa.int64()),
                     ],
                     names=["a", "links", "b"],
                 )
 
-    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
-    asked = graphs.select("size", F.col("graph").alias("asked"), every)
-    met = asked.join(graphs, ["size", "shard"]).select("asked", "graph").repartition(shards * shards).mapInArrow(search, "a bigint, links bigint, b bigint").checkpoint()
+    later = F.explode(F.sequence("shard", F.lit(shards - 1))).alias("shard")
+    asked = built.select("size", F.col("shard").alias("asking"), F.col("points").alias("asked"), later)
+    pairs = asked.join(built, ["size", "shard"]).select((F.col("asking") == F.col("shard")).alias("same"), "asked", "points", "graph", "width")
+    met = pairs.repartition(shards * (shards + 1) // 2).mapInArrow(search, "a bigint, links bigint, b bigint").checkpoint()
     counts = met.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "first")
     groups = components(met.where("b IS NOT NULL").select("a", "b")).withColumnRenamed("node", "first")
     named = distinct.drop("vector").join(counts, "first", "left").join(groups, "first", "left")

@@ -11,7 +11,7 @@ import pytest
 from orderlens.llm.components import components
 from orderlens.llm.exact_copies import drop_exact_copies, exact_copies
 from orderlens.llm.ngram_join import document_sets, drop_similar, similar_groups
-from orderlens.llm.vector_links import find_links, linked_vectors
+from orderlens.llm.vector_links import Graph, audited_width, build_shards, find_links, linked_vectors
 
 DOCS = "doc_id bigint, text string, component string"  # the last column's name clashes with one used inside
 
@@ -113,18 +113,44 @@ def test_linked_vectors_find_the_true_links(spark):
     found = np.array([got[i]["n_links"] for i in range(len(vectors))])
     assert (found <= want).all()
     assert found.sum() >= 0.98 * want.sum()
+    groups = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
+    assert np.mean([got[i]["component_id"] == groups[i] for i in groups]) >= 0.98
+    assert all(got[i]["kept"] == (got[i]["component_id"] == i) for i in groups)
     assert all(got[5000 + i]["n_links"] == 0 and got[5000 + i]["kept"] for i in range(len(odd)))
 
 
+def unit_vectors(rng, count, size):
+    vectors = rng.normal(size=(count, size))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def test_rare_links_are_found_where_the_search_misses_them():
     class Blind:
         def search(self, queries, width):
             return np.zeros((len(queries), 1), np.int64), np.full((len(queries), 1), -2, np.float32)
 
-    vectors = np.random.default_rng(3).normal(size=(2000, 64))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    queries = np.vstack([-vectors[:1], np.roll(vectors, 1, axis=1)])
-    last = np.random.default_rng(len(queries)).permutation(len(queries))[-1]  # compared after all others
-    queries[last] = vectors[7]
-    query, node = find_links(Blind(), vectors, queries, 0.9, 32, 400, 0.98)
-    assert (query.tolist(), node.tolist()) == ([last], [7])
+    rng = np.random.default_rng(3)
+    vectors = unit_vectors(rng, 2000, 64)
+    queries = np.vstack([unit_vectors(rng, 2000, 64), vectors[7:8]])
+    width, _ = audited_width(Blind(), vectors, 0.9, 32, 400, 0.98)
+    links = [(q, n) for query, node in find_links(Blind(), vectors, queries, 0.9, width) for q, n in zip(query, node, strict=True)]
+    assert links == [(2000, 7)]
+
+
+def test_graph_is_used_and_audited_where_no_vectors_link(spark):
+    vectors = unit_vectors(np.random.default_rng(4), 6000, 64)
+    width, share = audited_width(Graph(vectors.astype(np.float32)), vectors, 0.9, 32, 200, 0.98)
+    assert width < len(vectors) and share >= 0.98
+    rows = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(vectors[:3000])], "first bigint, copies bigint, vector array<float>")
+    shards = build_shards(rows, 2, 0.9, 32, 200, 0.98).select("width", "recall").collect()
+    assert len(shards) == 2 and all(s["width"] < 1000 and s["recall"] >= 0.98 for s in shards)
+
+
+def test_large_groups_of_near_copies_are_counted_in_full():
+    rng = np.random.default_rng(6)
+    near = np.ones(32) + 0.05 * rng.normal(size=(1500, 32))
+    vectors = np.vstack([near / np.linalg.norm(near, axis=1, keepdims=True), unit_vectors(rng, 1500, 32)])
+    links = np.zeros(len(vectors), int)
+    for query, _ in find_links(Graph(vectors.astype(np.float32)), vectors, vectors, 0.9, 32):
+        links += np.bincount(query, minlength=len(vectors))
+    assert (links[:1500] == 1500).all()
