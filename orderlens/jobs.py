@@ -8,6 +8,7 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from orderlens.model import SHOP_TABLES, read_shop_tables, read_table
 from orderlens.plans import approx, audits, blocks, customers, sales
 from orderlens.session import job_folder
 
+_log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, source: str):
     return read_shop_tables(spark, source)
@@ -310,7 +313,7 @@ def csv_export_customers(spark: SparkSession, source: str) -> DataFrame:
     from orderlens.sources.csv_files import csv_export, csv_ingest
 
     path = f"{job_folder(spark, 'csv_export_customers', source)}/customers_csv"
-    csv_export(read_table(spark, source, "customers"), path)
+    _log.info("wrote %s customers to %s", csv_export(read_table(spark, source, "customers"), path), path)
     return csv_ingest(spark, CUSTOMERS_SCHEMA, path)
 
 
@@ -456,7 +459,7 @@ def order_status_merge(spark: SparkSession, source: str) -> DataFrame:
 def status_event_dedup(spark: SparkSession, source: str) -> DataFrame:
     from orderlens.streaming import feed as streams
 
-    folder = job_folder(spark, "status_event_dedup", source)
+    folder = job_folder(spark, "status_event_dedup", source, "order_status_events")
     return streams.status_event_dedup(
         spark, _events_stream_path(source), f"{folder}/events", f"{folder}/checkpoint"
     )
@@ -465,32 +468,36 @@ def status_event_dedup(spark: SparkSession, source: str) -> DataFrame:
 def status_event_counts_hourly(spark: SparkSession, source: str) -> DataFrame:
     from orderlens.streaming import feed as streams
 
-    folder = job_folder(spark, "status_event_counts_hourly", source)
+    folder = job_folder(spark, "status_event_counts_hourly", source, "order_status_events")
     return streams.status_event_counts_hourly(
         spark, _events_stream_path(source), f"{folder}/hourly", f"{folder}/checkpoint"
     )
 
 
 def order_status_stream_merge(spark: SparkSession, source: str) -> DataFrame:
+    """Reads what the feed has brought since the last run, publishes the orders merged with it and returns them."""
+    from orderlens.sources import warehouse
     from orderlens.streaming import feed as streams
 
-    folder = job_folder(spark, "order_status_stream_merge", source)
-    return streams.order_status_stream_merge(
+    folder = job_folder(spark, "order_status_stream_merge", source, "order_status_events")
+    merged = streams.order_status_stream_merge(
         spark, read_table(spark, source, "shop_orders"), _events_stream_path(source), f"{folder}/winners", f"{folder}/checkpoint"
     )
+    warehouse.publish(spark, f"{folder}/tables", {"orders": merged})
+    return warehouse.read_published(spark, f"{folder}/tables", "orders")
 
 
 def stuck_order_alerts(spark: SparkSession, source: str) -> DataFrame:
     from orderlens.streaming import alerts
 
-    folder = job_folder(spark, "stuck_order_alerts", source)
+    folder = job_folder(spark, "stuck_order_alerts", source, "order_status_events")
     return alerts.stuck_order_alerts(spark, _events_stream_path(source), f"{folder}/alerts", f"{folder}/checkpoint")
 
 
 def revenue_recognized_daily(spark: SparkSession, source: str) -> DataFrame:
     from orderlens.streaming import feed as streams
 
-    folder = job_folder(spark, "revenue_recognized_daily", source)
+    folder = job_folder(spark, "revenue_recognized_daily", source, "order_status_events")
     return streams.revenue_recognized_daily(
         spark,
         read_table(spark, source, "shop_orders"),
@@ -520,7 +527,7 @@ def landing_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
     from orderlens.streaming import landing as landing_stream
     from orderlens.streaming.feed import single_file_glob
 
-    folder = job_folder(spark, "landing_stream_ingest", source)
+    folder = job_folder(spark, "landing_stream_ingest", source, "landing_lines")
     return landing_stream.landing_stream_ingest(
         spark,
         single_file_glob(f"{source.rstrip('/')}/landing_lines.parquet"),

@@ -11,6 +11,7 @@ import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Runtime options the plans rely on (all can be changed per session).
 RECOMMENDED_CONF = {
@@ -102,7 +103,22 @@ def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one source: a rerun resumes or replaces it."""
-    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+def oldest_file(spark: SparkSession, path: str) -> str:
+    """Name, time and size of the oldest file of a stored table; files added to the table leave it as it is."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    first = files.agg(F.min(F.struct("modificationTime", "path", "length"))).first()[0]
+    return str(first and tuple(first))
+
+
+def job_folder(spark: SparkSession, job: str, source: str, streamed: str | None = None) -> str:
+    """A stable folder for one job over one source: a rerun resumes or replaces it.
+
+    For a job that reads the table ``streamed`` as a stream, the folder is
+    another one once that table was replaced, so that its new rows do not pass
+    for rows read before.
+    """
+    name = source.rstrip("/")
+    if streamed:
+        name += oldest_file(spark, f"{name}/{streamed}.parquet")
+    tag = hashlib.sha1(name.encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/orderlens/{job}/{tag}"

@@ -10,7 +10,8 @@ distinct from empty text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A null is written as an empty unquoted field; empty text is written quoted.
@@ -45,8 +46,8 @@ def csv_ingest(spark: SparkSession, schema: T.StructType, path: str) -> DataFram
     )
 
 
-def csv_export(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    """Overwrite ``path`` with ``df`` as CSV with a header and fixed column order.
+def csv_export(df: DataFrame, path: str, columns: list[str] | None = None) -> int:
+    """Overwrite ``path`` with ``df`` as CSV with a header and fixed column order; returns the number of rows written.
 
     Fields holding a comma, a quote or a line break are quoted with inner
     quotes doubled; outer spaces are written as they are and never trimmed,
@@ -54,11 +55,14 @@ def csv_export(df: DataFrame, path: str, columns: list[str] | None = None) -> No
     ``""``, so the two stay apart.
     """
     columns = columns or df.columns
+    written = Observation()
     (
         df.select(*columns)
+        .observe(written, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .options(**_COMMON)
         .option("header", "true")
         .option("emptyValue", '""')
         .csv(path)
     )
+    return written.get["rows"]

@@ -141,7 +141,7 @@ def current_orders(spark: SparkSession, orders: DataFrame, log: str) -> DataFram
 # ---- revenue recognition -----------------------------------------------------
 
 
-FIRST_EVENT_SCHEMA = "order_id bigint, kind string, event_time timestamp, event_id bigint"
+FIRST_EVENT_SCHEMA = "order_id bigint, kind string, event_time timestamp, event_id bigint, revenue decimal(38,2)"
 
 
 def revenue_recognized_daily(
@@ -157,10 +157,9 @@ def revenue_recognized_daily(
     reverse it on the day of its first Returned event, from the streamed feed.
 
     Micro-batches log the earliest Delivered and Returned event per order they
-    see; a booking is the earliest logged one per order and kind, so a late
+    see, joined to the revenue of that order's lines; a booking is the earliest logged one per order and kind, so a late
     event that happened earlier moves the booking instead of adding a second
-    one, and replays never book twice.  Bookings are joined to the order lines
-    (revenue per order) when the daily table is read.
+    one, and replays never book twice.
     """
     events = file_stream(spark, events_path, STATUS_EVENTS_SCHEMA, max_files_per_trigger)
 
@@ -170,20 +169,22 @@ def revenue_recognized_daily(
             .withColumn("kind", F.lit("delivered"))
             .unionByName(feed.first_event_of(batch, RETURNED).withColumn("kind", F.lit("returned")))
         )
-        firsts.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        lines = order_items.join(firsts.select("order_id").distinct(), "order_id", "left_semi")
+        booked = firsts.join(feed.order_line_revenue(lines), "order_id", "left")
+        booked = booked.withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)"))
+        booked.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
 
     run_until_caught_up(events.writeStream.foreachBatch(log_firsts).option("checkpointLocation", checkpoint))
     logged = read_log(spark, log, FIRST_EVENT_SCHEMA)
-    earliest = logged.groupBy("order_id", "kind").agg(F.min(F.struct("event_time", "event_id")).alias("_f"))
+    earliest = logged.groupBy("order_id", "kind").agg(F.min(F.struct("event_time", "event_id", "revenue")).alias("_f"))
     from orderlens.functions.columns import utc_date
     from orderlens.operators.relations import unique_orders
 
     known = earliest.join(unique_orders(orders).select("order_id"), "order_id", "left_semi")
-    revenue = feed.order_line_revenue(order_items)
-    bookings = known.join(revenue, "order_id", "left").select(
+    bookings = known.select(
         "order_id",
         "kind",
         utc_date(F.col("_f.event_time")).alias("day"),
-        F.coalesce(F.col("revenue"), F.lit(0)).alias("revenue"),
+        F.col("_f.revenue").alias("revenue"),
     )
     return feed.daily_recognition(bookings)

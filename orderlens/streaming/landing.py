@@ -86,25 +86,32 @@ def typed_output(spark: SparkSession, root: str, target: str) -> DataFrame:
     return read_log(spark, f"{root}/tables/{target}", _typed_schema(target))
 
 
+def held_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of files whose header has not arrived so far."""
+    headers = read_log(spark, f"{root}/headers", HEADER_SCHEMA)
+    return read_log(spark, f"{root}/pending", LINE_SCHEMA).join(headers, "file_name", "left_anti").select("line_id", "file_name", "line_no", "line")
+
+
 def quarantine_output(spark: SparkSession, root: str) -> DataFrame:
-    return read_log(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+    """All rejected lines; a file without a header counts as rejected until its header arrives."""
+    rejected = read_log(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+    return rejected.unionByName(held_lines(spark, root).withColumn("reason", F.lit("bad_header")))
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     target = F.regexp_extract(F.col("file_name"), r"^drop/([^/]+)/[^/]+\.csv$", 1)
     headers = read_log(spark, f"{root}/headers", HEADER_SCHEMA)
     quarantined = quarantine_output(spark, root)
-    pending = read_log(spark, f"{root}/pending", LINE_SCHEMA)
+    no_header = held_lines(spark, root).select("file_name").distinct()
     files = (
         headers.select("file_name")
         .unionByName(quarantined.select("file_name"))
-        .unionByName(pending.select("file_name"))
         .distinct()
         .groupBy(target.alias("target"))
         .agg(F.count(F.lit(1)).alias("files"))
     )
     rejected = (
-        headers.where(~F.col("header_ok")).groupBy(target.alias("target")).agg(F.count(F.lit(1)).alias("files_rejected"))
+        headers.where(~F.col("header_ok")).select("file_name").unionByName(no_header).groupBy(target.alias("target")).agg(F.count(F.lit(1)).alias("files_rejected"))
     )
     lines_q = quarantined.groupBy(target.alias("target")).agg(F.count(F.lit(1)).alias("lines_quarantined"))
     loaded = reduce(

@@ -178,9 +178,10 @@ def test_csv_round_trip_keeps_text_and_nulls(spark, scratch_dir):
     ]
     df = spark.createDataFrame(rows, CUSTOMERS_SCHEMA)
     path = f"{scratch_dir}/customers_csv"
-    csv_export(df, path)
+    assert csv_export(df, path) == len(rows)
     back = csv_ingest(spark, CUSTOMERS_SCHEMA, path)
     assert Counter(back.collect()) == Counter(df.collect())
+    assert csv_export(df.where("customer_id > 9"), f"{scratch_dir}/no_customers_csv") == 0
 
 
 def test_csv_ingest_rejects_swapped_header(spark, scratch_dir):

@@ -10,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import jobs
-from orderlens.model import STATUS_EVENTS_SCHEMA, read_table
+from orderlens.model import LANDING_LINES_SCHEMA, STATUS_EVENTS_SCHEMA, read_table
 from orderlens.plans import feed
+from orderlens.session import job_folder
+from orderlens.sources import landing
 from orderlens.streaming import alerts
 from orderlens.streaming import feed as streams
+from orderlens.streaming import landing as landing_stream
 from orderlens.streaming import reference_sql
 from tests.compare import assert_same, duckdb_rows, spark_rows
 
@@ -120,3 +123,32 @@ def test_which_orders_are_stuck(spark, scratch_dir):
     found = alerts.stuck_order_alerts(spark, f"{scratch_dir}/stuck-files", f"{scratch_dir}/stuck", f"{scratch_dir}/stuck-checkpoint")
     due = {r["order_id"]: r["alert_at"].replace(tzinfo=None) for r in found.select("order_id", F.col("alert_at").cast("timestamp_ntz").alias("alert_at")).collect()}
     assert due == {2: start + dt.timedelta(days=7), 3: start + dt.timedelta(days=7), 5: start + dt.timedelta(days=9), 6: start + dt.timedelta(days=10)}
+
+
+def test_lines_without_a_header_are_quarantined_until_it_arrives(spark, scratch_dir):
+    folder, root = os.path.join(scratch_dir, "drops"), os.path.join(scratch_dir, "drops_out")
+    file = "drop/customers/late.csv"  # made up for the test
+    lines = [(2, file, 2, "1,Ann,DE,Consumer,2024-01-02"), (3, file, 3, "x"), (4, "drop/products/none.csv", 2, "y")]
+
+    def ingest(rows):
+        spark.createDataFrame(rows, LANDING_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        return {r["target"]: tuple(r)[1:] for r in landing_stream.landing_stream_ingest(spark, folder, root, f"{root}_ck").collect()}
+
+    found = ingest(lines)
+    assert (found["customers"], found["products"], found["orders"]) == ((1, 1, 0, 2), (1, 1, 0, 1), (0, 0, 0, 0))
+    header = [(1, file, 1, landing.HEADERS["customers"])]
+    found = ingest(header)
+    assert (found["customers"], found["products"]) == ((1, 0, 1, 1), (1, 1, 0, 1))
+    batch = landing.quarantine(landing.classify_lines(spark.createDataFrame(lines + header, LANDING_LINES_SCHEMA)))
+    assert_same(spark_rows(landing_stream.quarantine_output(spark, root)), spark_rows(batch))
+
+
+def test_a_replaced_table_is_read_anew(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "replaced")
+    table = f"{source}/order_status_events.parquet"
+    spark.range(1).write.parquet(table)
+    first = job_folder(spark, "job", source, "order_status_events")
+    spark.range(1).write.mode("append").parquet(table)
+    assert job_folder(spark, "job", source, "order_status_events") == first
+    spark.range(1).write.mode("overwrite").parquet(table)
+    assert job_folder(spark, "job", source, "order_status_events") != first
