@@ -125,6 +125,22 @@ def test_which_orders_are_stuck(spark, scratch_dir):
     assert due == {2: start + dt.timedelta(days=7), 3: start + dt.timedelta(days=7), 5: start + dt.timedelta(days=9), 6: start + dt.timedelta(days=10)}
 
 
+def test_alerts_wait_for_all_events_of_a_moment(spark, scratch_dir):
+    """Made-up orders: files end at a deadline, and the next file begins with an arrival at that very moment."""
+    start, folder = dt.datetime(2025, 3, 1, 12), f"{scratch_dir}/moment-files"
+    due = start + dt.timedelta(days=7)
+    found = []
+    for rows in (
+        [(1, 1, "Shipped", start, start), (2, 2, "Shipped", start, start), (3, 3, "Shipped", due, due)],
+        [(4, 1, "Delivered", due, due), (5, 4, "Shipped", start, due)],
+        [(6, 3, "Delivered", due, due + dt.timedelta(microseconds=1)), (7, 2, "Shipped", due, due + dt.timedelta(days=30))],
+    ):
+        spark.createDataFrame(rows, STATUS_EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        raised = alerts.stuck_order_alerts(spark, folder, f"{scratch_dir}/moment", f"{scratch_dir}/moment-checkpoint")
+        found.append(sorted(r["order_id"] for r in raised.collect()))
+    assert found == [[1, 2], [2, 4], [2, 4]]
+
+
 def test_lines_without_a_header_are_quarantined_until_it_arrives(spark, scratch_dir):
     folder, root = os.path.join(scratch_dir, "drops"), os.path.join(scratch_dir, "drops_out")
     file = "drop/customers/late.csv"  # made up for the test
