@@ -1,8 +1,11 @@
-"""Loads read their tables once."""
+"""Loads and batches read their tables once."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from orderlens.model import read_shop_tables
+from orderlens.plans.batch import report_batch
 from orderlens.sources.warehouse import clean_and_load
 
 
@@ -23,3 +26,10 @@ def test_clean_and_load_reads_each_table_once(spark, sf0001, scratch_dir):
     watched = {name: counted(df) for name, df in tables.items()}
     clean_and_load(spark, {name: df for name, (df, _) in watched.items()}, f"{scratch_dir}/once", f"{scratch_dir}/once-rejected")
     assert {name: rows.value for name, (_, rows) in watched.items()} == {name: df.count() for name, df in tables.items()}
+
+
+def test_report_batch_reads_the_lines_once(spark, sf0001, scratch_dir):
+    t = read_shop_tables(spark, sf0001)
+    lines, rows = counted(t.order_items)
+    report_batch(spark, replace(t, order_items=lines), f"{scratch_dir}/once-reports", ["monthly_revenue", "top_products", "loyalty_distribution"])
+    assert rows.value == t.order_items.count()
