@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,23 @@ def text_slices(batches: Iterable[pa.RecordBatch], most: int = _TEXT_BYTES) -> I
             yield ids, texts
 
 
+def packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Binary values: the bytes of ``values`` between each two neighbouring ``edges``."""
+    offsets = np.ascontiguousarray(edges * values.dtype.itemsize, np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def unpacked(column: pa.Array, kind: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """What ``packed`` was given: all values in a row, and the edges between those of neighbouring rows."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset) if len(column) else np.zeros(1, np.int64)
+    size = np.dtype(kind).itemsize
+    count = int(edges[-1] - edges[0]) // size
+    values = np.frombuffer(data, kind, count, int(edges[0])) if count else np.zeros(0, kind)
+    return values, (edges - edges[0]) // size
+
+
 def spread_keys(spark: SparkSession, kind: str = "int") -> list[int]:
     """Numbers that Spark's hash partitioning, by a column of type ``kind``, sends to a partition each."""
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))

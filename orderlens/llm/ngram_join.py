@@ -24,11 +24,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.batches import broadcast_if_small, spread_keys, text_slices
+from orderlens.llm.batches import broadcast_if_small, packed, spread_keys, text_slices, unpacked
 from orderlens.llm.components import components
 from orderlens.llm.shingles import mix, shingle_sets
 
@@ -36,9 +37,8 @@ from orderlens.llm.shingles import mix, shingle_sets
 
 def _rows(schema: pa.Schema, **columns) -> pa.RecordBatch:
     count = len(next(iter(columns.values())))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(count, f.type) for f in schema], schema=schema
-    )
+    arrays = {name: c if isinstance(c, pa.Array) else pa.array(c, schema.field(name).type) for name, c in columns.items()}
+    return pa.RecordBatch.from_arrays([arrays.get(f.name, pa.nulls(count, f.type)) for f in schema], schema=schema)
 
 
 def _signature(members: np.ndarray) -> tuple[int, int]:
@@ -93,35 +93,32 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
             order = np.lexsort((owner, block))
             columns, owner, block = columns[order], owner[order], block[order]
             edges = np.searchsorted(block, np.arange(len(keys) + 1, dtype=np.uint64))
-            packed = np.rec.fromarrays(
-                [np.array(ids, np.int64), sizes, signatures[:, 0], signatures[:, 1]], names="doc,size,a,b"
+            about = np.rec.fromarrays([np.array(ids, np.int64), sizes, signatures[:, 0], signatures[:, 1]], names="doc,size,a,b")
+            yield _rows(_ASKED, to=[sender], sender=[-1], docs=[about.tobytes()], known=[known.tobytes()])
+            asked = np.flatnonzero(np.diff(edges))
+            if not len(asked):
+                continue
+            # One batch for all blocks: their number grows with the corpus, and a batch costs far more than a row.
+            run = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (block[1:] != block[:-1]))))
+            places, counts = owner[run], np.diff(np.append(run, len(owner)))
+            edges = edges[np.append(asked, len(keys))]
+            runs = np.searchsorted(run, edges)
+            yield _rows(
+                _ASKED, to=keys[asked], sender=np.full(len(asked), sender), owners=packed(np.where(places < 0, 0, signatures[places, 0]), runs),
+                counts=packed(counts.astype(np.uint32), runs), columns=packed(columns.astype(np.uint32), edges), places=packed(places.astype(np.int32), runs),
             )
-            yield _rows(_ASKED, to=[sender], sender=[-1], docs=[packed.tobytes()], known=[known.tobytes()])
-            for i in range(len(keys)):
-                part = slice(edges[i], edges[i + 1])
-                if part.start == part.stop:
-                    continue
-                places, counts = np.unique(owner[part], return_counts=True)
-                kinds = np.where(places < 0, 0, signatures[places, 0])
-                yield _rows(
-                    _ASKED, to=[int(keys[i])], sender=[sender], owners=[kinds.tobytes()], counts=[counts.astype(np.uint32).tobytes()],
-                    columns=[columns[part].astype(np.uint32).tobytes()], places=[places.astype(np.int32).tobytes()],
-                )
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = []
         for batch in batches:
-            for row in batch.to_pylist():
-                if row["sender"] == -1:
-                    yield _rows(_ASKED, **{k: [row[k]] for k in ("to", "sender", "docs", "known")})
-                else:
-                    asked.append(row)
-        if not asked:
+            head = pc.equal(batch.column("sender"), -1)
+            yield batch.filter(head)
+            asked.append(batch.filter(pc.invert(head)))
+        if not sum(b.num_rows for b in asked):
             return
-        columns = np.concatenate([np.frombuffer(r["columns"], np.uint32) for r in asked])
-        kinds = np.concatenate(
-            [np.repeat(np.frombuffer(r["owners"], np.int64), np.frombuffer(r["counts"], np.uint32)) for r in asked]
-        )
+        columns = np.concatenate([unpacked(b.column("columns"), np.uint32)[0] for b in asked])
+        counts = np.concatenate([unpacked(b.column("counts"), np.uint32)[0] for b in asked]).astype(np.int64)
+        kinds = np.repeat(np.concatenate([unpacked(b.column("owners"), np.int64)[0] for b in asked]), counts)
         order = np.argsort(columns)
         columns = columns[order]
         first = np.flatnonzero(np.concatenate(([True], columns[1:] != columns[:-1])))
@@ -129,34 +126,41 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
         many = np.minimum.reduceat(kind, first) != np.maximum.reduceat(kind, first)
         repeated = np.zeros(len(columns), np.uint32)
         repeated[order] = np.repeat(many | (kind[first] == 0), np.diff(np.append(first, len(columns))))
+        sums = np.add.reduceat(repeated, np.cumsum(counts) - counts).astype(np.uint32)
         at = 0
-        for r in asked:
-            counts = np.frombuffer(r["counts"], np.uint32).astype(np.int64)
-            ends = at + np.cumsum(counts)
-            sums = np.add.reduceat(repeated, np.concatenate(([at], ends[:-1]))).astype(np.uint32)
-            at = int(ends[-1])
-            yield _rows(_ASKED, to=[r["sender"]], sender=[r["to"]], places=[r["places"]], counts=[sums.tobytes()])
+        for b in asked:
+            edges = unpacked(b.column("places"), np.int32)[1]
+            found = packed(sums[at : at + edges[-1]], edges)
+            at += edges[-1]
+            yield _rows(_ASKED, to=b.column("sender"), sender=b.column("to"), places=b.column("places"), counts=found)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heads: dict[int, tuple[bytes, np.ndarray]] = {}
-        answers: dict[int, list] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["sender"] == -1:
-                    heads[row["to"]] = row["docs"], np.frombuffer(row["known"], np.uint32).astype(np.int64)
-                else:
-                    answers.setdefault(row["to"], []).append((row["places"], row["counts"]))
         kind = np.dtype([("doc", np.int64), ("size", np.int64), ("a", np.int64), ("b", np.int64)])
-        for key, (packed, repeated) in heads.items():
-            for places, counts in answers.get(key, ()):
-                places, counts = np.frombuffer(places, np.int32), np.frombuffer(counts, np.uint32)
-                own = places >= 0
-                repeated[places[own]] += counts[own]
-            docs = np.frombuffer(packed, kind)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.ascontiguousarray(x)) for x in (docs["doc"], docs["size"], docs["a"], docs["b"], repeated)],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "repeated"],
-            )
+        senders, starts, docs, repeated, answers = [], [], [np.zeros(0, kind)], [np.zeros(0, np.int64)], []
+        held = 0
+        for batch in batches:
+            head = pc.equal(batch.column("sender"), -1)
+            answers.append(batch.filter(pc.invert(head)).select(["to", "places", "counts"]))
+            heads = batch.filter(head)
+            about, edges = unpacked(heads.column("docs"), kind)
+            senders.extend(heads.column("to").to_pylist())
+            starts.extend((held + edges[:-1]).tolist())
+            docs.append(about)
+            repeated.append(unpacked(heads.column("known"), np.uint32)[0].astype(np.int64))
+            held += len(about)
+        docs, repeated = np.concatenate(docs), np.concatenate(repeated)
+        order = np.argsort(np.array(senders, np.int64))
+        senders, starts = np.array(senders, np.int64)[order], np.array(starts, np.int64)[order]
+        for batch in answers:
+            places, edges = unpacked(batch.column("places"), np.int32)
+            counts, _ = unpacked(batch.column("counts"), np.uint32)
+            own = places >= 0
+            start = np.repeat(starts[np.searchsorted(senders, batch.column("to").to_numpy())], np.diff(edges))
+            np.add.at(repeated, (start + places)[own], counts[own].astype(np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.ascontiguousarray(x)) for x in (docs["doc"], docs["size"], docs["a"], docs["b"], repeated)],
+            names=["doc_id", "n_shingles", "set_a", "set_b", "repeated"],
+        )
 
     return (
         docs.mapInArrow(ask, _ASKED_SQL)
@@ -186,8 +190,8 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
         block = by % np.uint64(len(keys))
         order = np.argsort(block, kind="stable")
         entries, edges = entries[order], np.searchsorted(block[order], np.arange(len(keys) + 1, dtype=np.uint64))
-        for i in np.flatnonzero(np.diff(edges)):
-            yield _rows(schema, to=[int(keys[i])], entries=[entries[edges[i] : edges[i + 1]].tobytes()])
+        dealt = np.flatnonzero(np.diff(edges))
+        yield _rows(schema, to=keys[dealt], entries=packed(entries, edges[np.append(dealt, len(keys))]))
 
     def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,7 +205,7 @@ def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
                 yield from deal(entries, entries["shingle"] >> np.uint64(32))
 
     def read(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        parts = [np.frombuffer(x, kind) for b in batches for x in b.column(1).to_pylist()]
+        parts = [unpacked(b.column(1), kind)[0] for b in batches]
         return np.concatenate(parts) if parts else np.zeros(0, kind)
 
     def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import itertools
 import re
+from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from orderlens.llm.batches import packed, unpacked
 from orderlens.llm.components import components
 from orderlens.llm.exact_copies import drop_exact_copies, exact_copies
 from orderlens.llm.ngram_join import document_sets, drop_similar, similar_groups
@@ -154,3 +157,30 @@ def test_large_groups_of_near_copies_are_counted_in_full():
     for query, _ in find_links(Graph(vectors.astype(np.float32)), vectors, vectors, 0.9, 32):
         links += np.bincount(query, minlength=len(vectors))
     assert (links[:1500] == 1500).all()
+
+
+def test_repeated_shingles_are_counted_once_each_however_many_blocks_there_are(spark):
+    rows = [(i, " ".join(f"w{(i * 7 + k) % 90 if i % 3 else i * 100 + k}" for k in range(5 + i % 40))) for i in range(120)]
+    sets = {i: {tuple(t.split()[k : k + 4]) for k in range(len(t.split()) - 3)} for i, t in rows}
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        found = {r["doc_id"]: r["repeated"] for r in document_sets(spark.createDataFrame(rows, "doc_id bigint, text string"), 4).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    holders = defaultdict(set)
+    for members in sets.values():
+        for shingle in members:
+            holders[shingle].add(frozenset(members))
+    assert found == {i: sum(len(holders[x]) > 1 for x in members) for i, members in sets.items()}
+
+
+def test_packed_values_come_back_from_any_slice_of_rows():
+    values, edges = np.arange(10, dtype=np.uint32), np.array([0, 3, 3, 7, 10])
+    column = packed(values, edges)
+    assert column.to_pylist() == [values[a:b].tobytes() for a, b in pairwise(edges)]
+    for first in range(4):
+        back, bounds = unpacked(column.slice(first), np.uint32)
+        assert back.tolist() == values[edges[first] :].tolist()
+        assert bounds.tolist() == (edges[first:] - edges[first]).tolist()
+    assert unpacked(column.slice(4), np.uint32)[1].tolist() == [0]
