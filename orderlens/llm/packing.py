@@ -15,7 +15,10 @@ from __future__ import annotations
 
 import bisect
 import functools
+import json
 import os
+import re
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -26,7 +29,29 @@ from pyspark.sql import functions as F
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PLACES = "length bigint, first bigint, last bigint, sequence bigint, per_sequence bigint, base bigint"
-_WORDS_KEPT = 700_000
+# A Python worker keeps two tables of this size from task to task, so they also take memory from later steps.
+_WORDS_KEPT = 250_000
+_PUNCTUATION = string.punctuation.encode()
+# How CLIP's tokenizers prepare a text: lower case, with runs of letters apart from punctuation.
+_CLIP_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_CLIP_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def _letters_apart(definition: str) -> bool:
+    """Whether a word of letters and punctuation after them is two pieces for the tokenizer's model, in lower case."""
+    parts = json.loads(definition)
+    split, encode = ((parts["pre_tokenizer"] or {}).get("pretokenizers") or [{}, {}])[:2]
+    return (
+        (parts["normalizer"] or {}).get("normalizers") == _CLIP_NORMALIZERS
+        and (split.get("pattern"), split.get("behavior"), split.get("invert")) == ({"Regex": _CLIP_PIECES}, "Removed", True)
+        and (encode.get("type"), encode.get("add_prefix_space"), encode.get("use_regex")) == ("ByteLevel", False, False)
+        and len(parts["pre_tokenizer"]["pretokenizers"]) == 2
+        and not parts["post_processor"]
+        and not parts["truncation"]
+        and not parts["padding"]
+        # No such word holds a special token in which a letter follows another character.
+        and all(re.match("[^A-Za-z]+[A-Za-z]", token["content"]) for token in parts["added_tokens"])
+    )
 
 
 class WordIds:
@@ -38,12 +63,31 @@ class WordIds:
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model if _letters_apart(definition) else None
+        # The characters that stand for the bytes of letters up to U+024F in the model's vocabulary.
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0x80, 0x250) if chr(c).isalpha()}
         self.newer: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
+    def of_letters(self, word: bytes) -> bytes | None:
+        """The ids of a word of letters up to U+024F and punctuation after them, straight from the model; None for others."""
+        stem = word.rstrip(_PUNCTUATION)
+        letters = stem.decode().lower()
+        if not letters.isalpha():
+            return None
+        if not letters.isascii():
+            if max(letters) > "\u024f":
+                return None
+            letters = letters.translate(self.letters)
+        tokens = self.model.tokenize(letters)
+        if len(stem) < len(word):
+            tokens += self.model.tokenize(word[len(stem) :].decode())
+        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
+
     def learn(self, words: set[bytes]) -> None:
         new = words.difference(self.newer)
         if len(self.newer) + len(new) > _WORDS_KEPT:
@@ -51,6 +95,8 @@ class WordIds:
         unknown = []
         for word in new:
             ids = self.older.get(word)
+            if ids is None and self.model:
+                ids = self.of_letters(word)
             if ids is None:
                 unknown.append(word)
             else:

@@ -6,12 +6,15 @@ import hashlib
 import itertools
 import os
 import re
+import string
+import sys
 import tracemalloc
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from orderlens.llm import packing, personal_data, segmentation, toxicity
 from orderlens.llm.jobs import piece_vocabulary, word_tokenizer
@@ -127,6 +130,30 @@ def test_toxicity_on_held_out_documents(spark):
     assert (clean >= 0.5).mean() < 0.01
 
 
+# Pieces of made-up words: letters of several scripts, marks that join them, contractions and special tokens.
+ODD_PIECES = ["a", "Zb", "É", "ñ", "ß", "İ", "ŉ", "Ⱥ", "ǅ", "Σ", "я", "漢", "H\u0331", "\u0301", "=\u0338", "'s", "'", ".", "!!", "$", "7", "٣", "—", "\xa0", "<|endoftext|>", "<|", "|>", "ª", "K"]
+
+
+WHOLE = Tokenizer.from_str(word_tokenizer())
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([*ODD_PIECES, " "]), max_size=12).map("".join))
+def test_ids_of_words_are_those_of_the_whole_text(text):
+    whole = WHOLE.encode(text, add_special_tokens=False)
+    assert np.frombuffer(packing.token_ids(text, word_tokenizer()), "<u4").tolist() == whole.ids
+
+
+def test_words_kept_for_later_texts_take_little_memory():
+    kept = packing.WordIds(word_tokenizer())
+    words = (bytes(w) + end for end in (b"", b".") for w in itertools.product(string.ascii_lowercase.encode(), repeat=4))
+    for part in itertools.batched(itertools.islice(words, 800_000), 10_000):
+        kept.learn(set(part))
+        assert all(w in kept.newer for w in part)
+    size = sum(sys.getsizeof(t) + sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in t.items()) for t in (kept.newer, kept.older))
+    assert size < 80e6
+
+
 def test_packing_places_every_token_once(spark):
     docs = spark.createDataFrame([(i, "word " * n, 0) for i, n in enumerate([0, 1, 5, 9, 30, 13, 14, 7, 7, 7])] + [(50, None, 0)], DOCS)
     rows = packing.pack_documents(docs, word_tokenizer(), capacity=16).collect()
