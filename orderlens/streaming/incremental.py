@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.columns import DELIVERED, line_revenue, month_key, round_money
 from orderlens.model import ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA
+from orderlens.operators.relations import by_key
 from orderlens.session import read_if_written
 
 RESULT_SCHEMA = "num_orders bigint, revenue decimal(38,2), month string"
@@ -34,6 +35,17 @@ def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
     return stored.select(*spark.createDataFrame([], schema).columns)
 
 
+def stored_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The orders of all batches, each once."""
+    return by_key(_stored(spark, f"{root}/orders", ORDERS_SCHEMA), "order_id").dropDuplicates(["order_id"])
+
+
+def stored_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The order lines of all batches, each once, partitioned like the orders they are joined to."""
+    lines = by_key(_stored(spark, f"{root}/lines", ORDER_ITEMS_SCHEMA), "order_id")
+    return lines.dropDuplicates(["order_id", "order_item_id"])
+
+
 def applied_batches(spark: SparkSession, root: str) -> set[int]:
     ledger = read_if_written(spark, f"{root}/ledger", "applied bigint, batch_id int")
     return {r["batch_id"] for r in ledger.select("batch_id").distinct().collect()}
@@ -46,8 +58,7 @@ def apply_batch(spark: SparkSession, root: str, batch_id: int, orders: DataFrame
     part = f"batch_id={batch_id}"
     orders.select(*ORDERS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{root}/orders/{part}")
     order_items.select(*ORDER_ITEMS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{root}/lines/{part}")
-    all_orders = _stored(spark, f"{root}/orders", ORDERS_SCHEMA).dropDuplicates(["order_id"])
-    all_lines = _stored(spark, f"{root}/lines", ORDER_ITEMS_SCHEMA)
+    all_orders = stored_orders(spark, root)
     batch_orders = spark.read.parquet(f"{root}/orders/{part}").select("order_id")
     batch_line_orders = spark.read.parquet(f"{root}/lines/{part}").select("order_id")
     touched_ids = batch_orders.unionByName(batch_line_orders).distinct()
@@ -59,9 +70,9 @@ def apply_batch(spark: SparkSession, root: str, batch_id: int, orders: DataFrame
     delivered = delivered.join(
         touched_months.withColumnRenamed("month", "_m"), F.col("month").eqNullSafe(F.col("_m")), "left_semi"
     )
-    lines = all_lines.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
     per_order = (
-        lines.join(delivered.select("order_id", "month"), "order_id")
+        stored_lines(spark, root)
+        .join(delivered.select("order_id", "month"), "order_id")
         .groupBy("order_id", "month")
         .agg(F.sum(line_revenue()).alias("revenue"))
     )

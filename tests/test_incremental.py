@@ -93,3 +93,15 @@ def test_incremental_batches_equal_full_report(spark, scratch_dir):
         ("2024-03", 1, Decimal("5.00")),
         ("2024-04", 1, Decimal("3.00")),
     ]
+
+
+def test_incremental_keeps_small_partitions_apart_before_rows_are_compared(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "inc_partitions")
+    day = dt.date(2024, 3, 1)
+    orders = spark.createDataFrame([(i, 1, day, "Delivered") for i in range(40)], ORDERS_SCHEMA)
+    lines = spark.createDataFrame([(i, i, 1, 1, Decimal("2.00")) for i in range(40)], ORDER_ITEMS_SCHEMA)
+    incremental.apply_batch(spark, root, 1, orders, lines)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for rows in (incremental.stored_orders(spark, root), incremental.stored_lines(spark, root)):
+        assert rows.count() == 40
+        assert rows.rdd.getNumPartitions() == parts
